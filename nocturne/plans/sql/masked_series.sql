@@ -1,0 +1,10 @@
+-- Cell-day radiance: the row of the smallest granule path per (gx, gy, date),
+-- valid when quality 0, cloud confidence <= 1, no snow and not the fill value.
+SELECT gx, gy, date,
+       CASE WHEN r.quality_flag = 0 AND (r.cloud_mask // 64) % 4 <= 1
+                 AND r.snow_flag = 0 AND r.dn <> 65535
+            THEN CAST(r.dn AS DOUBLE) * CAST(0.1 AS DOUBLE) END AS value
+FROM (SELECT gx, gy, date,
+             arg_min({'dn': dn, 'quality_flag': quality_flag, 'cloud_mask': cloud_mask,
+                      'snow_flag': snow_flag}, granule) AS r
+      FROM pixel_obs GROUP BY gx, gy, date) t
