@@ -36,7 +36,7 @@ def _col(c: Column | str) -> Column:
 def ymd_date(year: Column, month: Column, day: Column) -> Column:
     """Date from integer parts; NULL when the parts do not form a real day."""
     text = F.format_string("%04d-%02d-%02d", year, month, day)
-    return F.when(year.between(1, 9999), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(year.between(1, 9999), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def _one_format(text: Column, pattern: str, gy: int, gm: int, gd: int) -> Column:
