@@ -25,11 +25,12 @@ def strip_code(col: Column | str, chars: str = CODE_STRIP) -> Column:
     return F.regexp_replace(c, _strip_pattern(chars), "")
 
 
-def normalize_region_code(col: Column | str, chars: str = CODE_STRIP) -> Column:
+def normalize_region_code(col: Column | str, chars: str = CODE_STRIP, keep_empty: bool = False) -> Column:
     """Trim, then left-pad with zeros to five characters; longer codes stay whole.
 
-    An empty result becomes NULL so that it never matches another code.
+    An empty result becomes NULL so that it never matches another code, unless
+    ``keep_empty`` asks for the plain padding (``'00000'``).
     """
     s = strip_code(col, chars)
     padded = F.lpad(s, F.greatest(F.length(s), F.lit(CODE_WIDTH)), "0")
-    return F.when(F.length(s) > 0, padded)
+    return padded if keep_empty else F.when(F.length(s) > 0, padded)

@@ -14,3 +14,26 @@ def read_if_exists(spark: SparkSession, path: str, fmt: str = "parquet", **optio
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None
         raise
+
+
+def stored_partitions(spark: SparkSession, path: str, columns: list[str]) -> list[tuple[str, ...]]:
+    """Values of the partition folders ``col=value/...`` already under ``path``.
+
+    Only the folder names are listed (one entry per partition, not per file or
+    row), through the Hadoop file system the session uses.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(conf)
+    if not fs.exists(root):
+        return []
+    pattern = jvm.org.apache.hadoop.fs.Path(path + "/" + "/".join(f"{c}=*" for c in columns))
+    found = fs.globStatus(pattern) or []
+    out = []
+    for st in found:
+        if not st.isDirectory():
+            continue
+        parts = str(st.getPath().toUri().getPath()).rstrip("/").split("/")[-len(columns):]
+        out.append(tuple(p.split("=", 1)[1] for p in parts))
+    return out

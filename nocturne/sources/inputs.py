@@ -24,10 +24,10 @@ def read_region_requests(requests: DataFrame, code_col: str = "county_code") ->
     return requests.select(code.alias("region_code")).where(F.col("region_code").isNotNull()).distinct()
 
 
-def read_date_windows(windows: DataFrame) -> DataFrame:
+def read_date_windows(windows: DataFrame, chars: str = SPACE_TAB) -> DataFrame:
     """One typed row per window row; unparseable dates are NULL, reversed windows kept."""
     return windows.select(
-        normalize_region_code("county_code", SPACE_TAB).alias("region_code"),
+        normalize_region_code("county_code", chars).alias("region_code"),
         parse_date("start_date", WINDOW_FORMATS).alias("start_date"),
         parse_date("end_date", WINDOW_FORMATS).alias("end_date"),
     )
