@@ -59,3 +59,13 @@ def select_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cat.select_bands(_granules(spark, tables_dir).select("path", "subdatasets"))
 
 
+
+
+def tile_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each tile's bounding box in degrees from its h and v numbers."""
+    from nocturne.functions.grid import tile_bounds as bounds
+
+    tiles = read_table(spark, tables_dir, "tiles").select("tile_id", "h", "v")
+    b = bounds("h", "v")
+    return tiles.select("tile_id", b["west"].alias("west"), b["south"].alias("south"),
+                        b["east"].alias("east"), b["north"].alias("north"))
