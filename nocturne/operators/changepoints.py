@@ -108,7 +108,7 @@ def locate_candidates(fits: DataFrame, keys: Sequence[str] = ("gx", "gy"), prob_
     ok = fits.where(F.col("error").isNull())
     exploded = ok.select(*keys, "dates", "slope", "cp_occ", F.posexplode("candidates").alias("rank", "c"))
     usable = exploded.where(F.col("c").isNotNull() & ~F.isnan("c"))
-    pos = F.col("c").cast("int") - 1
+    pos = F.col("c").try_cast("int") - 1
     located = usable.select(
         *keys, (F.col("rank") + 1).alias("rank"), pos.alias("pos"),
         F.get(F.col("dates"), pos).alias("cp_date"),

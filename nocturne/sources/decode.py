@@ -30,6 +30,12 @@ PIXEL_SCHEMA = (
 )
 
 
+ARROW_SCHEMA = pa.schema(
+    [("path", pa.string()), ("tile_id", pa.string()), ("date", pa.date32()), ("gx", pa.int32()),
+     ("gy", pa.int32())] + [(b, pa.int32()) for b in BANDS] + [("error", pa.string())]
+)
+
+
 def explode_band_arrays(granules: DataFrame, extent: tuple[int, int, int, int] | None = None) -> DataFrame:
     """Rows of (path, tile_id, date, gx, gy, band values) from array-stored bands.
 
@@ -70,7 +76,7 @@ def _decode_batches(codec: Callable[[str], dict], extent):
                     out = {k: [None] for k in out}
                     out["path"], out["tile_id"], out["date"] = [path], [tile], [date]
                     out["error"] = [f"{type(exc).__name__}: {exc}"]
-                yield pa.RecordBatch.from_pydict(out)
+                yield pa.RecordBatch.from_pydict(out, schema=ARROW_SCHEMA)
     return run
 
 
