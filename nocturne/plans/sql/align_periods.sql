@@ -9,6 +9,6 @@ WITH ms AS (SELECT gx, gy, date,
 axis AS (SELECT date, CAST(row_number() OVER (ORDER BY date) - 1 AS INTEGER) AS pos
          FROM (SELECT DISTINCT date FROM pixel_obs) d),
 cells AS (SELECT DISTINCT gx, gy FROM pixel_obs)
-SELECT printf('%s%.5f%s%.5f', CASE WHEN -180 + (gx + 0.5) / 240.0 < 0 THEN 'W' ELSE 'E' END, abs(-180 + (gx + 0.5) / 240.0), CASE WHEN 90 - (gy + 0.5) / 240.0 < 0 THEN 'S' ELSE 'N' END, abs(90 - (gy + 0.5) / 240.0)) AS xy_id, c.gx AS gx, c.gy AS gy, a.pos, a.date, ms.value
+SELECT printf('%s%.5f%s%.5f', CASE WHEN -180 + (c.gx + 0.5) / 240.0 < 0 THEN 'W' ELSE 'E' END, abs(-180 + (c.gx + 0.5) / 240.0), CASE WHEN 90 - (c.gy + 0.5) / 240.0 < 0 THEN 'S' ELSE 'N' END, abs(90 - (c.gy + 0.5) / 240.0)) AS xy_id, c.gx AS gx, c.gy AS gy, a.pos, a.date, ms.value
 FROM cells c CROSS JOIN axis a
 LEFT JOIN ms ON ms.gx = c.gx AND ms.gy = c.gy AND ms.date = a.date
