@@ -17,6 +17,7 @@ from nocturne.plans.series import read_obs
 from nocturne.plans.spatial import multi_tile_regions
 from nocturne.session import scratch_path
 from nocturne.sinks import tables as sinks
+from nocturne.sinks.common import read_partitioned
 from nocturne.sources import inputs
 from nocturne.sources.tables import read_table
 
@@ -175,5 +176,5 @@ def write_pixels(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = pixel_rows(spark, tables_dir)
     sinks.write_pixels(rows, store)
     sinks.write_pixels(rows, store)
-    back = spark.read.parquet(store)
+    back = read_partitioned(spark, store)
     return back.select("region_code", "tile_id", "gx", "gy", "date", "value")

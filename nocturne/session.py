@@ -46,8 +46,10 @@ def shared_dir(spark: SparkSession) -> str:
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        root = tempfile.mkdtemp(prefix="nocturne-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        # The core setting cannot change on a running session; the context's
+        # checkpoint folder can, and later calls read it back from there.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="nocturne-"))
+        return sc.getCheckpointDir()
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root

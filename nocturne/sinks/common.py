@@ -37,3 +37,39 @@ def stored_partitions(spark: SparkSession, path: str, columns: list[str]) -> lis
         parts = str(st.getPath().toUri().getPath()).rstrip("/").split("/")[-len(columns):]
         out.append(tuple(p.split("=", 1)[1] for p in parts))
     return out
+
+
+def writer_count(spark: SparkSession) -> int:
+    """How many writer tasks a partitioned write gets: the configured shuffle width.
+
+    Giving ``repartition`` an explicit count stops adaptive execution from
+    merging a small input into one task that would then open every partition
+    folder's file in turn; on a cluster the shuffle width is sized to the data.
+    """
+    value = spark.conf.get("spark.sql.shuffle.partitions", None)
+    try:
+        return max(int(value), 1)
+    except (TypeError, ValueError):
+        return spark.sparkContext.defaultParallelism
+
+
+def read_partitioned(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Read a partitioned store, listing its folders with at most one task per core.
+
+    Spark starts one listing job per folder that has many sub-folders, sized by
+    ``parallelPartitionDiscovery.parallelism`` (10,000 by default). A store with
+    one folder per tile and day would otherwise spend most of its time starting
+    listing tasks, so the setting is capped at the cluster's parallelism for the
+    duration of the listing.
+    """
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    prev = spark.conf.get(key, None)
+    cap = spark.sparkContext.defaultParallelism
+    spark.conf.set(key, str(min(int(prev or 10000), cap)))
+    try:
+        return spark.read.format(fmt).load(path)
+    finally:
+        if prev is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, prev)
