@@ -71,7 +71,14 @@ def _noise_variance(z: np.ndarray, ok: np.ndarray, width: int) -> float:
         return 1.0
     half = max(1, width // 2)
     med = np.empty_like(zs)
-    for k in range(zs.size):
+    full = 2 * half + 1
+    if zs.size >= full:
+        # Whole windows at once; only the truncated ones at the two ends loop.
+        med[half: zs.size - half] = np.median(np.lib.stride_tricks.sliding_window_view(zs, full), axis=1)
+        edges = list(range(half)) + list(range(zs.size - half, zs.size))
+    else:
+        edges = range(zs.size)
+    for k in edges:
         med[k] = np.median(zs[max(0, k - half): k + half + 1])
     r = zs - med
     mad = np.median(np.abs(r - np.median(r)))

@@ -25,6 +25,7 @@ from nocturne.functions.grid import (
     is_valid_observation,
     radiance,
 )
+from nocturne.session import shuffle_width
 
 CELL = ("gx", "gy")
 FLAG_COLUMNS = ("dn", "quality_flag", "cloud_mask", "snow_flag")
@@ -48,8 +49,12 @@ def scale_radiance(obs: DataFrame, factor: float = RADIANCE_SCALE, max_cloud: in
 
 
 def by_cell(df: DataFrame) -> DataFrame:
-    """Hash rows by cell so that per-day and per-series steps share one shuffle."""
-    return df.repartition(*CELL)
+    """Hash rows by cell so that per-day and per-series steps share one shuffle.
+
+    The width is explicit: the steps after it (windows, model fits) cost far
+    more per row than the shuffle moves, so it must not be merged by size.
+    """
+    return df.repartition(shuffle_width(df.sparkSession), *CELL)
 
 
 def first_version(obs: DataFrame, keep=("tile_id",) + FLAG_COLUMNS, partition: bool = True) -> DataFrame:

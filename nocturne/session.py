@@ -58,3 +58,17 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared folder for one run's output."""
     return os.path.join(shared_dir(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The configured shuffle width, used where a stage's cost is per row, not per byte.
+
+    Adaptive execution merges small shuffle outputs by size; for stages that
+    fit models or open one file per partition folder that would leave most
+    cores idle, so those stages repartition to this width explicitly.
+    """
+    value = spark.conf.get("spark.sql.shuffle.partitions", None)
+    try:
+        return max(int(value), 1)
+    except (TypeError, ValueError):
+        return spark.sparkContext.defaultParallelism

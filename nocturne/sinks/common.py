@@ -39,20 +39,6 @@ def stored_partitions(spark: SparkSession, path: str, columns: list[str]) -> lis
     return out
 
 
-def writer_count(spark: SparkSession) -> int:
-    """How many writer tasks a partitioned write gets: the configured shuffle width.
-
-    Giving ``repartition`` an explicit count stops adaptive execution from
-    merging a small input into one task that would then open every partition
-    folder's file in turn; on a cluster the shuffle width is sized to the data.
-    """
-    value = spark.conf.get("spark.sql.shuffle.partitions", None)
-    try:
-        return max(int(value), 1)
-    except (TypeError, ValueError):
-        return spark.sparkContext.defaultParallelism
-
-
 def read_partitioned(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read a partitioned store, listing its folders with at most one task per core.
 
