@@ -57,3 +57,35 @@ def incident_radiance_change(incidents: DataFrame, daily: DataFrame, days: int =
     )
     out = out.where(F.col("before").isNotNull() & F.col("after").isNotNull())
     return out.withColumn("ratio", F.when(F.col("before") != 0, F.col("after") / F.col("before")))
+
+
+def incident_declines(incidents: DataFrame, declines: DataFrame, members: DataFrame,
+                      days: int = 7) -> DataFrame:
+    """Match each dated incident with the declines detected in its county's cells.
+
+    ``declines`` has one row per kept change point ``(gx, gy, cp_date, cp_prob)``
+    and ``members`` places cells in counties ``(gx, gy, region_code)``. A decline
+    matches an incident when it lies within ``days`` days of the begin date.
+    Each incident is expanded to its ``2·days + 1`` dates and meets the declines
+    by an equi-join on (county, date), so a county with many cells never pairs
+    all its declines with all its incidents. Per incident: ``n_cells`` with a
+    matching decline (0 when none), the ``nearest`` decline date (the earlier
+    one on a tie) and the highest matching probability.
+    """
+    dated = incidents.where(F.col("date").isNotNull() & F.col("region_code").isNotNull())
+    window = dated.select(
+        "incident_id", "region_code", F.col("date").alias("begin"),
+        F.explode(F.sequence(F.date_sub("date", days), F.date_add("date", days))).alias("cp_date"),
+    )
+    located = declines.join(members.select("gx", "gy", "region_code"), ["gx", "gy"]).select(
+        "region_code", "gx", "gy", "cp_date", "cp_prob"
+    )
+    hits = window.join(located, ["region_code", "cp_date"]).groupBy("incident_id").agg(
+        F.count_distinct("gx", "gy").alias("n_cells"),
+        F.min_by("cp_date", F.struct(F.abs(F.datediff("cp_date", "begin")), "cp_date")).alias("nearest"),
+        F.max("cp_prob").alias("max_prob"),
+    )
+    return dated.join(hits, "incident_id", "left").select(
+        "incident_id", "region_code", "date", "incident_type",
+        F.coalesce("n_cells", F.lit(0)).cast("int").alias("n_cells"), "nearest", "max_prob",
+    )

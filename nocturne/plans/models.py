@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from nocturne.functions.grid import cell_id
 from nocturne.operators import changepoints as cp
+from nocturne.operators import incidents as inc_ops
 from nocturne.operators.series import despike_mad, trailing_mean
 from nocturne.plans.series import clean_cells, dense_series, read_obs
+from nocturne.plans.spatial import membership
 from nocturne.session import scratch_path
 from nocturne.sinks import models as model_sinks
+from nocturne.sources import inputs
 from nocturne.sources.catalog import granule_catalog, select_bands
 from nocturne.sources.tables import read_table
 
@@ -54,6 +57,18 @@ def detect_declines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _with_id(cp.detect_declines(fits(spark, tables_dir), CELL))
 
 
+def incident_declines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each dated incident with the declines found within a week of it in its county.
+
+    This checks the detector against the disaster record: incidents that cut
+    power (hurricanes above all) should show declines near their begin date,
+    while the same incidents moved by weeks should not.
+    """
+    kept = cp.detect_declines(fits(spark, tables_dir), CELL)
+    incidents = inputs.read_incidents(read_table(spark, tables_dir, "incidents"))
+    return inc_ops.incident_declines(incidents, kept, membership(spark, tables_dir))
+
+
 def model_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One record per series with its kept change points and fit metrics."""
     f = fits(spark, tables_dir)
