@@ -47,6 +47,16 @@ def test_wide_csv_round_trip_with_byte_order_mark(spark, tmp_path):
     assert ("a", D[0], 1.5) in back and ("b", D[0], None) in back and len(back) == 6
 
 
+def test_wide_csv_keeps_spaces_around_keys(spark, tmp_path):
+    # Made-up county names that differ only by a trailing space are two keys.
+    wide = spark.createDataFrame([("Ash ", "01001", 1), ("Ash", "01001", 0), (" Elm", "02002", 1)],
+                                 "region_name string, region_code string, flag int")
+    path = str(tmp_path / "keys")
+    assert sinks.write_wide_csv(wide, path)
+    back = {tuple(r) for r in spark.read.option("header", "true").csv(path).collect()}
+    assert back == {("Ash ", "01001", "1"), ("Ash", "01001", "0"), (" Elm", "02002", "1")}
+
+
 def test_empty_wide_table_writes_nothing(spark, tmp_path):
     empty = spark.createDataFrame([], "xy_id string, v double")
     path = str(tmp_path / "none")
