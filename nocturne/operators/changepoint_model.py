@@ -52,11 +52,16 @@ class Fit:
     log_evidence: float
 
 
-def _logsumexp(a: np.ndarray, axis: int) -> np.ndarray:
+def _logsumexp(a: np.ndarray, axis: int, scratch: bool = False) -> np.ndarray:
+    """log(sum(exp(a))) along ``axis``; with ``scratch`` the caller's temporary
+    ``a`` is overwritten instead of copied (these arrays are T^2 or larger)."""
     m = np.max(a, axis=axis, keepdims=True)
     m_safe = np.where(np.isfinite(m), m, 0.0)
-    with np.errstate(under="ignore"):
-        s = np.sum(np.exp(a - m_safe), axis=axis, keepdims=True)
+    b = a if scratch else np.empty_like(a)
+    with np.errstate(under="ignore", invalid="ignore"):
+        np.subtract(a, m_safe, out=b)
+        np.exp(b, out=b)
+    s = np.sum(b, axis=axis, keepdims=True)
     with np.errstate(divide="ignore"):
         out = np.log(s) + m_safe
     return np.squeeze(out, axis=axis)
@@ -92,16 +97,27 @@ def _noise_variance(z: np.ndarray, ok: np.ndarray, width: int) -> float:
     return float(sigma ** 2 * (1 + rho) / (1 - rho))
 
 
-def _segment_tables(z, w, sigma2, scale, tau0, tau1, max_order):
-    """Evidence, intercept and slope of every segment [i, j) as (T+1)^2 arrays.
+def _segment_tables(z, w, sigma2, scale, tau0, tau1, max_order, min_len):
+    """Evidence, intercept and slope of every segment [i, j) with j - i >= min_len.
 
-    Entries with j <= i are meaningless and masked by the caller.
+    Returns (T+1)^2 arrays: evidence is -inf for segments too short to exist,
+    intercept and slope are 0 there. Only the allowed upper triangle is
+    computed (about half the table), as flat arrays scattered back.
     """
+    iu, ju = np.triu_indices(z.size + 1, k=min_len)
     with np.errstate(invalid="ignore", divide="ignore", over="ignore"):
-        return _segment_tables_raw(z, w, sigma2, scale, tau0, tau1, max_order)
-
-
-def _segment_tables_raw(z, w, sigma2, scale, tau0, tau1, max_order):
+        ev, icp, slp = _segment_tables_flat(z, w, sigma2, scale, tau0, tau1, max_order, iu, ju)
+    shape = (z.size + 1, z.size + 1)
+    L = np.full(shape, NEG)
+    L[iu, ju] = ev
+    ic = np.zeros(shape)
+    ic[iu, ju] = icp
+    sl = np.zeros(shape)
+    sl[iu, ju] = slp
+    return L, ic, sl
+
+
+def _segment_tables_flat(z, w, sigma2, scale, tau0, tau1, max_order, iu, ju):
     T = z.size
     u = np.arange(T, dtype=float) / scale
 
@@ -110,12 +126,12 @@ def _segment_tables_raw(z, w, sigma2, scale, tau0, tau1, max_order):
 
     pw, pu, puu = prefix(w), prefix(w * u), prefix(w * u * u)
     pz, puz = prefix(w * z), prefix(w * u * z)
-    n = pw[None, :] - pw[:, None]
-    su = pu[None, :] - pu[:, None]
-    suu = puu[None, :] - puu[:, None]
-    sz = pz[None, :] - pz[:, None]
-    suz = puz[None, :] - puz[:, None]
-    a = (np.arange(T + 1, dtype=float) / scale)[:, None]
+    n = pw[ju] - pw[iu]
+    su = pu[ju] - pu[iu]
+    suu = puu[ju] - puu[iu]
+    sz = pz[ju] - pz[iu]
+    suz = puz[ju] - puz[iu]
+    a = (np.arange(T + 1, dtype=float) / scale)[iu]
     # Re-centre time on each segment's start so intercepts are start levels.
     st = su - a * n
     stt = suu - 2 * a * su + a * a * n
@@ -153,20 +169,20 @@ def _trend_posterior(z, w, sigma2, max_cp, min_sep, max_order, scale=None):
     T = z.size
     scale = float(scale or max(min_sep, 1))
     tau0, tau1 = 3.0, 3.0
-    ev, icp, slp = _segment_tables(z, w, sigma2, scale, tau0, tau1, max_order)
+    L, icp, slp = _segment_tables(z, w, sigma2, scale, tau0, tau1, max_order, min_sep)
     idx = np.arange(T + 1)
     allowed = (idx[None, :] - idx[:, None]) >= min_sep
-    L = np.where(allowed, ev, NEG)
 
     n_seg = max_cp + 1
     F = np.full((n_seg + 1, T + 1), NEG)
     F[0, 0] = 0.0
+    buf = np.empty_like(L)
     for m in range(1, n_seg + 1):
-        F[m] = _logsumexp(F[m - 1][:, None] + L, axis=0)
+        F[m] = _logsumexp(np.add(F[m - 1][:, None], L, out=buf), axis=0, scratch=True)
     B = np.full((n_seg + 1, T + 1), NEG)
     B[0, T] = 0.0
     for m in range(1, n_seg + 1):
-        B[m] = _logsumexp(L + B[m - 1][None, :], axis=1)
+        B[m] = _logsumexp(np.add(L, B[m - 1][None, :], out=buf), axis=1, scratch=True)
 
     logprior = np.full(2 * n_seg + 2, NEG)
     for m in range(1, n_seg + 1):
@@ -181,7 +197,7 @@ def _trend_posterior(z, w, sigma2, max_cp, min_sep, max_order, scale=None):
     for m1 in range(n_seg):
         parts = [B[m2] + logprior[m1 + 1 + m2] for m2 in range(0, n_seg - m1)]
         G[m1] = _logsumexp(np.stack(parts), axis=0)
-    cross = _logsumexp(F[:n_seg, :, None] + G[:, None, :], axis=0)
+    cross = _logsumexp(F[:n_seg, :, None] + G[:, None, :], axis=0, scratch=True)
     with np.errstate(invalid="ignore"):
         logP = L + cross - Z
     P = np.where(np.isfinite(logP), np.exp(np.minimum(logP, 0.0)), 0.0)
