@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from nocturne.operators import incidents as inc_ops
 from nocturne.operators import spatial as geo
 from nocturne.operators.observations import distinct_cells, masked_series
 from nocturne.plans.series import read_obs
+from nocturne.session import scratch_path
+from nocturne.sinks import tables as sinks
 from nocturne.sources import inputs
 from nocturne.sources.tables import read_table
 
@@ -66,17 +70,31 @@ def build_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geo.build_grid(_polygons(spark, tables_dir))
 
 
-def urban_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Masked radiance series of cells touching a built-up polygon.
+def urban_series(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Masked radiance series of cells touching a built-up polygon, also filed per county.
 
     The urban cell set is small next to the observations and keyed by cell, so
-    the semi join runs on the observations' cell partitioning.
+    the semi join runs on the observations' cell partitioning. The cell series
+    is committed once under ``out_root`` (a new folder under the shared
+    checkpoint folder by default); from that table each county's urban cells
+    are filed under ``by_region/state=../region_code=..``, skipping counties
+    filed by an earlier run. Returns the committed cell series.
     """
     obs = read_obs(spark, tables_dir)
     urban = geo.cells_in_mask(distinct_cells(obs), read_table(spark, tables_dir, "builtup").select("geom"))
     series = masked_series(obs, keep=())
     kept = series.join(urban, ["gx", "gy"], "left_semi")
-    return kept.select(cell_id("gx", "gy").alias("xy_id"), "gx", "gy", "date", "value")
+    root = out_root or scratch_path(spark, "urban")
+    cells_path = os.path.join(root, "cells")
+    kept.select(cell_id("gx", "gy").alias("xy_id"), "gx", "gy", "date", "value") \
+        .write.mode("overwrite").parquet(cells_path)
+    stored = spark.read.parquet(cells_path)
+    polygons = _polygons(spark, tables_dir)
+    members = geo.clip_to_regions(stored.select("gx", "gy").distinct(), polygons)
+    states = polygons.select("state", "region_code").distinct()
+    per_region = stored.join(members, ["gx", "gy"]).join(states, "region_code")
+    sinks.write_by_region(per_region, os.path.join(root, "by_region"))
+    return stored
 
 
 def daily_radiance(series: DataFrame, members: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ Shapes are drawn in grid units and stored in degrees, as the county and
 built-up layers are, including corners rounded to six decimals.
 """
 
+import os
 from fractions import Fraction
 
 from nocturne.operators import spatial as geo
@@ -144,3 +145,28 @@ def test_grid_covers_extent_with_serial_index(spark):
     assert (g[0].gx, g[0].gy, g[0]["index"]) == (23970, 15360, 0)
     assert (g[31].gx, g[31].gy) == (23971, 15361)
     assert g[-1]["index"] == 899 and (g[-1].gx, g[-1].gy) == (23999, 15389)
+
+
+def test_urban_series_files_each_county_once(spark, sf0001, tmp_path):
+    from nocturne.plans import spatial as jobs
+
+    root = str(tmp_path / "urban")
+    first = jobs.urban_series(spark, sf0001, out_root=root)
+    by_region = os.path.join(root, "by_region")
+    files = sorted(os.path.relpath(os.path.join(d, f), by_region)
+                   for d, _, fs in os.walk(by_region) for f in fs if f.endswith(".parquet"))
+    assert files
+    filed = spark.read.option("basePath", by_region).schema(
+        "xy_id string, gx int, gy int, date date, value double, state string, region_code string"
+    ).parquet(by_region)
+    members = jobs.membership(spark, sf0001)
+    want = first.join(members, ["gx", "gy"]).select("region_code", "gx", "gy", "date")
+    assert filed.select("region_code", "gx", "gy", "date").exceptAll(want).count() == 0
+    assert want.exceptAll(filed.select("region_code", "gx", "gy", "date")).count() == 0
+
+    n_first = first.count()
+    again = jobs.urban_series(spark, sf0001, out_root=root)
+    files_again = sorted(os.path.relpath(os.path.join(d, f), by_region)
+                         for d, _, fs in os.walk(by_region) for f in fs if f.endswith(".parquet"))
+    assert files_again == files
+    assert again.count() == n_first
