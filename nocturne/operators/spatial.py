@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from nocturne.functions.codes import CODE_STRIP, normalize_region_code
 from nocturne.functions.grid import CELLS_PER_DEGREE, CELLS_PER_TILE, cell_id
+from nocturne.session import shuffle_width
 
 EARTH_RADIUS = 6378137.0
 SNAP = 1e-3
@@ -313,7 +314,11 @@ def build_grid(regions: DataFrame) -> DataFrame:
     r0 = F.floor((90.0 - F.col("north")) * CELLS_PER_DEGREE).cast("int")
     r1 = F.ceil((90.0 - F.col("south")) * CELLS_PER_DEGREE).cast("int") - 1
     bounds = ext.select("region_code", c0.alias("c0"), c1.alias("c1"), r0.alias("r0"), r1.alias("r1"))
-    rows = bounds.select("*", F.explode(F.sequence("r0", "r1")).alias("gy"))
+    # A county's rows are spread over the full shuffle width before the columns
+    # are expanded, so no single task builds a whole large county; the shuffle
+    # moves one small row per grid row.
+    rows = bounds.select("*", F.explode(F.sequence("r0", "r1")).alias("gy")).repartition(
+        shuffle_width(regions.sparkSession), "region_code", "gy")
     cells = rows.select("*", F.explode(F.sequence("c0", "c1")).alias("gx"))
     ncols = F.col("c1") - F.col("c0") + 1
     index = (F.col("gy") - F.col("r0")).cast("bigint") * ncols + (F.col("gx") - F.col("c0"))

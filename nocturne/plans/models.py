@@ -20,7 +20,7 @@ from nocturne.plans.spatial import membership
 from nocturne.session import scratch_path
 from nocturne.sinks import models as model_sinks
 from nocturne.sources import inputs
-from nocturne.sources.catalog import granule_catalog, select_bands
+from nocturne.sources.catalog import failed_granules
 from nocturne.sources.tables import read_table
 
 CELL = ["gx", "gy"]
@@ -90,18 +90,9 @@ def split_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     series = bad_series.select(
         F.lit("series").alias("kind"), cell_id("gx", "gy").alias("key"), "error"
     )
-    granules = read_table(spark, tables_dir, "granules").where(F.col("path").endswith(".h5"))
-    usable = granule_catalog(granules.select("path", "meta")).select("path")
-    complete = select_bands(granules.select("path", "subdatasets")).select("path")
-    unparsed = granules.select("path").join(usable, "path", "left_anti").select(
-        F.lit("granule").alias("kind"), F.col("path").alias("key"),
-        F.lit("no valid date or tile in name or metadata").alias("error"),
-    )
-    missing = usable.join(complete, "path", "left_anti").select(
-        F.lit("granule").alias("kind"), F.col("path").alias("key"),
-        F.lit("missing one of the four bands").alias("error"),
-    )
-    return series.unionByName(unparsed).unionByName(missing)
+    granules = failed_granules(read_table(spark, tables_dir, "granules")).select(
+        F.lit("granule").alias("kind"), F.col("path").alias("key"), "error")
+    return series.unionByName(granules)
 
 
 def write_trends(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,8 +17,9 @@ from nocturne.plans.series import read_obs
 from nocturne.plans.spatial import multi_tile_regions
 from nocturne.session import scratch_path
 from nocturne.sinks import tables as sinks
-from nocturne.sinks.common import read_partitioned
+from nocturne.sinks.common import read_if_exists, read_partitioned
 from nocturne.sources import inputs
+from nocturne.sources.catalog import failed_granules
 from nocturne.sources.tables import read_table
 
 
@@ -107,34 +108,59 @@ def _windows(spark, tables_dir):
     return inputs.read_date_windows(raw, chars=CODE_STRIP)
 
 
-def extract_region_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+SERIES_SCHEMA = "xy_id string, gx int, gy int, date date, value double, region_code string"
+
+
+def pending_region_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Masked, scaled cell series of every requested county not yet done."""
     _, features = pending_features(spark, tables_dir)
     return region_series(read_obs(spark, tables_dir), features, _windows(spark, tables_dir))
 
 
+def extract_region_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The resumable extraction run into a new folder under the shared checkpoint
+    folder; returns the county series as written."""
+    root = scratch_path(spark, "extraction")
+    run = run_extraction(spark, tables_dir, os.path.join(root, "out"), os.path.join(root, "ledger"))
+    return run["series"].select("region_code", "xy_id", "gx", "gy", "date", "value")
+
+
 def run_extraction(spark: SparkSession, tables_dir: str, out_root: str, ledger_path: str,
                    with_grids: bool = True) -> dict[str, DataFrame]:
     """The resumable extraction run.
 
-    Writes each pending county's series (partitioned by county), its boundary
-    and its cell grid, reports unmatched requests and quarantined counties,
-    and only then appends the finished counties to the typed ledger. A county
-    whose series could not be built (no member cell observed) is quarantined
-    and left out of the ledger, so the next run tries it again.
+    Pending counties are those requested, with a boundary, and in neither the
+    progress files nor the typed ledger at ``ledger_path``. Writes each one's
+    series (its own folder per county), boundary and cell grid, reports
+    unmatched requests, quarantines unusable granules and counties with no
+    observed cell, and only then appends the finished counties to the typed
+    ledger. A quarantined county stays out of the ledger, so the next run
+    tries it again.
     """
     todo, features = pending_features(spark, tables_dir)
-    series = extract_region_series(spark, tables_dir)
-    series.write.mode("overwrite").partitionBy("region_code").parquet(os.path.join(out_root, "series"))
-    written = spark.read.parquet(os.path.join(out_root, "series"))
+    committed = read_if_exists(spark, ledger_path)
+    if committed is not None:
+        todo = todo.join(committed.select("region_code"), "region_code", "left_anti")
+        features = features.join(todo, "region_code", "left_semi")
+    series = region_series(read_obs(spark, tables_dir), features, _windows(spark, tables_dir))
+    series_path = os.path.join(out_root, "series")
+    sinks.replace_by_region(series, series_path)
+    # Codes keep their leading zeros: the folder values are read as text.
+    written = spark.read.schema(SERIES_SCHEMA).option("basePath", series_path).parquet(series_path)
     sinks.write_geometries(features.select("region_code", "feature_id", "state", "geom"),
                            os.path.join(out_root, "boundaries"))
     if with_grids:
         sinks.write_geometries(geo.build_grid(features), os.path.join(out_root, "grids"))
     produced = written.select("region_code").distinct()
-    quarantine = todo.join(produced, "region_code", "left_anti").withColumn(
-        "error", F.lit("no observed cell inside the county")
+    counties_failed = todo.join(produced, "region_code", "left_anti").select(
+        F.lit("county").alias("kind"), F.col("region_code").alias("key"),
+        F.lit("no observed cell inside the county").alias("error"),
     )
+    granules_failed = failed_granules(_t(spark, tables_dir, "granules")).select(
+        F.lit("granule").alias("kind"), F.col("path").alias("key"), "error")
+    quarantine_path = os.path.join(out_root, "quarantine")
+    counties_failed.unionByName(granules_failed).write.mode("overwrite").parquet(quarantine_path)
+    quarantine = spark.read.parquet(quarantine_path)
     states = features.select("state", "region_code").distinct()
     done = states.join(produced, "region_code", "left_semi")
     ledger = sinks.commit_progress(done, ledger_path)

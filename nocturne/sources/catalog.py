@@ -116,3 +116,20 @@ def select_bands(granules: DataFrame, keywords: dict[str, str] | None = None) ->
     for c in keywords:
         complete = complete & F.col(c).isNotNull()
     return chosen.where(complete)
+
+
+def failed_granules(granules: DataFrame) -> DataFrame:
+    """Listed ``.h5`` granules that cannot be used, with the reason.
+
+    A granule fails when neither its name nor its metadata gives a valid date
+    and tile, or when one of the four bands is missing. The rest of the run
+    goes on without them. Columns: path, error.
+    """
+    listed = granules.where(F.col("path").endswith(".h5"))
+    usable = granule_catalog(listed.select("path", "meta")).select("path")
+    complete = select_bands(listed.select("path", "subdatasets")).select("path")
+    unparsed = listed.select("path").join(usable, "path", "left_anti").select(
+        "path", F.lit("no valid date or tile in name or metadata").alias("error"))
+    missing = usable.join(complete, "path", "left_anti").select(
+        "path", F.lit("missing one of the four bands").alias("error"))
+    return unparsed.unionByName(missing)

@@ -129,3 +129,27 @@ def test_stream_restart_ends_with_the_same_table(spark, tmp_path):
     assert got == [(1, "/g/a.h5", 7), (2, "/g/c.h5", 3)]
     start_ingest(spark, src, table, ck).awaitTermination()
     assert read_observation_table(spark, table).count() == 2
+
+
+def test_extraction_run_resumes_from_its_ledger(spark, sf0001, tmp_path):
+    from nocturne.plans import outputs as jobs
+
+    out, ledger = str(tmp_path / "out"), str(tmp_path / "ledger")
+    first = jobs.run_extraction(spark, sf0001, out, ledger, with_grids=False)
+    series = first["series"]
+    assert series.schema["region_code"].dataType.simpleString() == "string"
+    assert series.where("length(region_code) <> 5").count() == 0
+    want = jobs.pending_region_series(spark, sf0001)
+    cols = ["region_code", "gx", "gy", "date", "value"]
+    assert series.select(*cols).exceptAll(want.select(*cols)).count() == 0
+    assert want.select(*cols).exceptAll(series.select(*cols)).count() == 0
+    n_ledger = first["ledger"].count()
+    produced = {r[0] for r in series.select("region_code").distinct().collect()}
+    assert {r[0] for r in first["ledger"].select("region_code").collect()} == produced
+    kinds = {r[0] for r in first["quarantine"].select("kind").distinct().collect()}
+    assert "granule" in kinds
+
+    n_series = series.count()
+    second = jobs.run_extraction(spark, sf0001, out, ledger, with_grids=False)
+    assert second["ledger"].count() == n_ledger
+    assert second["series"].count() == n_series
