@@ -89,3 +89,22 @@ def incident_declines(incidents: DataFrame, declines: DataFrame, members: DataFr
         "incident_id", "region_code", "date", "incident_type",
         F.coalesce("n_cells", F.lit(0)).cast("int").alias("n_cells"), "nearest", "max_prob",
     )
+
+
+def incident_calendar_wide(incidents: DataFrame, start: dt.date = CALENDAR_START,
+                           end: dt.date = CALENDAR_END) -> DataFrame:
+    """The calendar in wide form: region_name, region_code, then one 0/1 column
+    per day from ``start`` to ``end`` in date order, named by the ISO date.
+
+    Built from each pair's set of begin dates, one row per pair, so no long
+    table is pivoted. The flags are computed as one array along the calendar
+    and the thousands of day columns are named in a single SQL projection,
+    which plans in a moment where one Column object per day would not.
+    """
+    lo, hi = F.lit(start), F.lit(end)
+    in_range = F.when(F.col("date").between(lo, hi), F.col("date"))
+    pairs = incidents.groupBy(*PAIR).agg(F.collect_set(in_range).alias("_days"))
+    flags = F.transform(F.sequence(lo, hi), lambda d: F.array_contains("_days", d).cast("int"))
+    days = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
+    day_cols = [f"_flags[{i}] AS `{d.isoformat()}`" for i, d in enumerate(days)]
+    return pairs.select(*PAIR, flags.alias("_flags")).selectExpr(*PAIR, *day_cols)

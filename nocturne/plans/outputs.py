@@ -59,10 +59,29 @@ def invalidate_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return survivors.select("state", "line_no", "region_code")
 
 
-def plan_reprocessing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per state, the multi-tile counties to remove from its ledger and outputs."""
-    _, _, audit = _invalidation(spark, tables_dir)
-    return audit
+def plan_reprocessing(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Per state, the multi-tile counties to remove from its ledger and outputs.
+
+    Writes under ``out_root`` (a new folder under the shared checkpoint folder
+    by default): ``ledger`` (each state's progress lines without those
+    counties, one folder per state), ``outputs_kept`` and ``outputs_to_delete``
+    (the output files that stay and those to delete; files named by a listing
+    are the caller's to delete), ``audit``, and the sorted key lists under
+    ``lists``. Returns the audit as written.
+    """
+    root = out_root or scratch_path(spark, "reprocessing")
+    codes = multi_tile_regions(spark, tables_dir).select("region_code").distinct()
+    found = _found(spark, tables_dir)
+    survivors, kept_outputs, audit = out_ops.invalidate_regions(_ledger_lines(spark, tables_dir), found, codes)
+    audit.write.mode("overwrite").parquet(os.path.join(root, "audit"))
+    written = spark.read.parquet(os.path.join(root, "audit"))
+    survivors.write.mode("overwrite").partitionBy("state").parquet(os.path.join(root, "ledger"))
+    kept_outputs.select("state", "region_code", "path").write.mode("overwrite").parquet(
+        os.path.join(root, "outputs_kept"))
+    found.join(codes, "region_code", "left_semi").select("state", "region_code", "path") \
+        .write.mode("overwrite").parquet(os.path.join(root, "outputs_to_delete"))
+    sinks.write_key_list(sinks.key_lists(written), os.path.join(root, "lists"))
+    return written
 
 
 def write_key_list(spark: SparkSession, tables_dir: str) -> DataFrame:

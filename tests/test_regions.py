@@ -64,3 +64,20 @@ def test_grids_pair_with_the_smallest_matching_table(spark):
     found = out_ops.discover_outputs(spark.createDataFrame([(p,) for p in paths], "path string"))
     got = [(r.region_code, r.table_path) for r in out_ops.pair_outputs(found).collect()]
     assert got == [("01001", "/r/ProcessData_QA/01001 (1).csv")]
+
+
+def test_incident_matrix_exports_the_wide_form(spark, sf0001, tmp_path):
+    from nocturne.operators.reshape import unpivot_wide
+    from nocturne.plans import regions as jobs
+
+    path = str(tmp_path / "matrix")
+    long = jobs.incident_matrix(spark, sf0001, csv_path=path)
+    wide = spark.read.option("header", "true").csv(path)
+    days = wide.columns[2:]
+    assert wide.columns[:2] == ["region_name", "region_code"]
+    assert days == sorted(days) and days[0] == "2012-01-01" and days[-1] == "2024-12-31"
+    assert len(days) == 4749
+    back = unpivot_wide(wide, ["region_name", "region_code"], value="flag", value_type="int")
+    cols = ["region_name", "region_code", "date", "flag"]
+    assert back.select(*cols).exceptAll(long.select(*cols)).count() == 0
+    assert long.select(*cols).exceptAll(back.select(*cols)).count() == 0
