@@ -153,3 +153,23 @@ def test_extraction_run_resumes_from_its_ledger(spark, sf0001, tmp_path):
     second = jobs.run_extraction(spark, sf0001, out, ledger, with_grids=False)
     assert second["ledger"].count() == n_ledger
     assert second["series"].count() == n_series
+
+
+def test_reprocessing_plan_writes_ledger_outputs_and_lists(spark, sf0001, tmp_path):
+    from nocturne.plans import outputs as jobs
+
+    root = str(tmp_path / "plan")
+    audit = jobs.plan_reprocessing(spark, sf0001, out_root=root)
+    removed = {r[0] for r in audit.select("region_code").collect()}
+    assert removed
+    ledger = spark.read.schema("line_no int, region_code string, state string").parquet(os.path.join(root, "ledger"))
+    assert not removed & {r[0] for r in ledger.select("region_code").collect()}
+    kept = spark.read.parquet(os.path.join(root, "outputs_kept"))
+    gone = spark.read.parquet(os.path.join(root, "outputs_to_delete"))
+    assert not removed & {r[0] for r in kept.select("region_code").collect()}
+    assert {r[0] for r in gone.select("region_code").collect()} <= removed
+    codes = [r[0] for r in spark.read.text(os.path.join(root, "lists", "codes")).collect()]
+    assert codes == sorted(removed)
+    pairs = {r["state"] + r["region_code"] for r in audit.collect()}
+    state_codes = [r[0] for r in spark.read.text(os.path.join(root, "lists", "state_codes")).collect()]
+    assert state_codes == sorted(pairs)
