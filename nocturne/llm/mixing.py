@@ -43,7 +43,8 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     uncapped = F.col("cap") >= F.col("level") * F.col("weight")
     first = F.min(F.when(uncapped, F.struct("place", "level"))).over(everything)
     return rows.withColumn("final", first["level"]).select(
-        "source", "source_size", F.least(F.col("cap"), F.col("final") * F.col("weight")).alias("target"))
+        "source", "source_size", F.least(F.col("cap"), F.col("final") * F.col("weight")).alias("target"),
+        F.sum("source_size").over(everything).alias("budget"))
 
 
 def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
@@ -76,10 +77,8 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source
     # finish / (1 + finish) keeps the order and maps all times into 0 to 1.
     block = F.floor(F.col("finish") / (F.col("finish") + 1) * BLOCKS)
     line = running_total(copies, "size", block, [F.col("finish"), F.col("turn"), F.col("id"), F.col("pass")])
-    budget = targets.agg(F.sum("source_size").alias("budget"))
     # The copy at the cut goes in if at least half of it fits.
-    line = line.crossJoin(F.broadcast(budget)).withColumn(
-        "in", (F.col("running") - F.col("size") / 2 <= F.col("budget")).cast("long"))
+    line = line.withColumn("in", (F.col("running") - F.col("size") / 2 <= F.col("budget")).cast("long"))
     return (line.groupBy("id", "source", "size", "source_size", "target").agg(F.sum("in").alias("copies"))
             .select(F.col("id").alias(key), "size", "source_size", "target", "copies",
                     (F.col("copies") * F.col("size")).alias("taken")))
