@@ -46,7 +46,7 @@ def fingerprint(text: str | None, shingle: int = SHINGLE_WORDS) -> int:
     first = np.concatenate(([0], ends))[: len(last)]
     digest = xxhash.xxh64_intdigest
     hashes = np.array([digest(joined[a:b], SEED) for a, b in zip(first.tolist(), last.tolist())], dtype="<u8")
-    votes = np.zeros(BITS, dtype=np.int64)
+    votes = np.zeros(BITS, dtype=np.uint64)
     for part in np.array_split(hashes, len(hashes) // 65536 + 1):
         votes += np.unpackbits(part.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0)
     return int(np.packbits(votes * 2 > len(hashes), bitorder="little").view("<u8")[0])
