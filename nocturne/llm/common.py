@@ -21,6 +21,18 @@ def documents(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
     return read_table(spark, tables_dir, "documents").select(*columns)
 
 
+def tidy_session(spark: SparkSession) -> SparkSession:
+    """A session of the same application whose jobs delete their shuffle files when they end.
+
+    For operators that run several large jobs in a row. The caller's own
+    settings stay as they are.
+    """
+    own = spark.newSession()
+    own.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
+    own.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+    return own
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the cluster's shared folder and read back.
 
