@@ -245,9 +245,9 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     mixed = classes.groupBy("gram").agg(several.alias("several"), F.min("n").alias("least"))
     mixed = mixed.where("several and least = 1").select("gram", F.lit(True).alias("mixed"))
     classes = stored(classes.join(mixed, "gram", "left"), "bucket-classes")
-    marks = members.join(classes, ["gram", "whole"]).distinct().groupBy("id").agg(
-        F.collect_list(F.when(F.col("n") > 1, F.col("whole"))).alias("again"),
-        F.collect_list(F.when(F.col("mixed") & F.col("id").eqNullSafe(F.col("sample")), F.col("whole"))).alias("asked"))
+    marks = members.join(classes, ["gram", "whole"]).groupBy("id").agg(
+        F.collect_set(F.when(F.col("n") > 1, F.col("whole"))).alias("again"),
+        F.collect_set(F.when(F.col("mixed") & F.col("id").eqNullSafe(F.col("sample")), F.col("whole"))).alias("asked"))
     marks = stored(marks, "marked-runs")
 
     asked = _by_id(docs, marks.where(F.size("asked") > 0).select("id", "asked"), "inner")
