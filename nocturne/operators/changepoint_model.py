@@ -1,31 +1,30 @@
 """Bayesian piecewise-trend decomposition of one series (a NumPy kernel).
 
-The trend is a sequence of at most ``max_cp + 1`` segments, each at least
-``min_sep`` positions long, and each either constant or linear (order up to
+The trend is a sequence of segments, each at least ``min_sep`` positions long
+unless it is the whole series, and each either constant or linear (order up to
 ``max_order``). Given the segmentation, each segment's coefficients have a
 Gaussian prior and the noise variance is estimated robustly once per series,
-so a segment's evidence is closed-form in six running sums and the whole
-segment-evidence matrix costs O(T^2). Exact forward and backward recursions
-over the number of segments (Fearnhead 2006) then give, without sampling:
+so a segment's evidence is closed-form in five running sums. Exact forward and
+backward recursions (Fearnhead 2006) then give, without sampling:
 
 * the probability that a new segment starts at each position (``cp_occ``);
 * the posterior mean trend, averaged over all segmentations and orders;
 * the model evidence.
 
-The prior is uniform over the number of change points and, given that number,
-uniform over the allowed placements. Missing values get zero weight. With
-``period`` set, a harmonic season is fitted by least squares and alternated
-with the trend fit.
+Every position starts a new segment with the same prior probability, so series
+of any length may hold any number of change points. Missing values get zero
+weight. With ``period`` set, a harmonic season is fitted by least squares and
+alternated with the trend fit.
 
-Candidates are peaks of ``cp_occ`` taken strongest first and at least
-``min_sep`` apart, reported as 1-based positions (the first position of the
-new segment), padded with NaN to ``max_cp`` entries. ``slope`` is the first
+Candidates are all positions where ``cp_occ`` is highest among the positions
+less than ``min_sep`` away, strongest first, reported as 1-based positions (the
+first position of the new segment). ``slope`` is the first
 difference of the posterior mean trend (0 at the start): a pure step down has a
 flat slope within each segment, so the within-segment slope would hide the
 very drop the analysis looks for.
 
-Memory and time are O(T^2) per series with T the axis length; the kernel runs
-once per series inside a Spark task.
+Segments are visited one end at a time, so memory is O(T) per series with T the axis
+length, and time O(T^2); the kernel runs once per series inside a Spark task.
 """
 
 from __future__ import annotations
@@ -35,8 +34,11 @@ from dataclasses import dataclass
 
 import numpy as np
 
-NEG = -np.inf
-
+# Prior probability that a new segment starts at a position: about one a year of daily values.
+CHANGE = 1 / 365
+# Prior deviations of a segment's level, and of its slope over ``min_sep`` positions, in
+# deviations of the series.
+LEVEL, RATE = 3.0, 3.0
 
 @dataclass
 class Fit:
@@ -52,21 +54,6 @@ class Fit:
     log_evidence: float
 
 
-def _logsumexp(a: np.ndarray, axis: int, scratch: bool = False) -> np.ndarray:
-    """log(sum(exp(a))) along ``axis``; with ``scratch`` the caller's temporary
-    ``a`` is overwritten instead of copied (these arrays are T^2 or larger)."""
-    m = np.max(a, axis=axis, keepdims=True)
-    m_safe = np.where(np.isfinite(m), m, 0.0)
-    b = a if scratch else np.empty_like(a)
-    with np.errstate(under="ignore", invalid="ignore"):
-        np.subtract(a, m_safe, out=b)
-        np.exp(b, out=b)
-    s = np.sum(b, axis=axis, keepdims=True)
-    with np.errstate(divide="ignore"):
-        out = np.log(s) + m_safe
-    return np.squeeze(out, axis=axis)
-
-
 def _noise_variance(z: np.ndarray, ok: np.ndarray, width: int) -> float:
     """Robust residual variance around a moving median, inflated for the lag-1
     autocorrelation that smoothing leaves in the residuals."""
@@ -78,13 +65,15 @@ def _noise_variance(z: np.ndarray, ok: np.ndarray, width: int) -> float:
     med = np.empty_like(zs)
     full = 2 * half + 1
     if zs.size >= full:
-        # Whole windows at once; only the truncated ones at the two ends loop.
+        # Whole windows at once; only the ones at the two ends loop.
         med[half: zs.size - half] = np.median(np.lib.stride_tricks.sliding_window_view(zs, full), axis=1)
         edges = list(range(half)) + list(range(zs.size - half, zs.size))
     else:
         edges = range(zs.size)
     for k in edges:
-        med[k] = np.median(zs[max(0, k - half): k + half + 1])
+        # Windows stay centred at the ends, where a slope would otherwise count as noise.
+        reach = min(half, k, zs.size - 1 - k)
+        med[k] = np.median(zs[k - reach: k + reach + 1])
     r = zs - med
     mad = np.median(np.abs(r - np.median(r)))
     sigma = 1.4826 * mad
@@ -97,141 +86,87 @@ def _noise_variance(z: np.ndarray, ok: np.ndarray, width: int) -> float:
     return float(sigma ** 2 * (1 + rho) / (1 - rho))
 
 
-def _segment_tables(z, w, sigma2, scale, tau0, tau1, max_order, min_len):
-    """Evidence, intercept and slope of every segment [i, j) with j - i >= min_len.
+def _log_sum(a: np.ndarray) -> float:
+    top = a.max()
+    return float(top + np.log(np.exp(a - top).sum())) if np.isfinite(top) else -np.inf
 
-    Returns (T+1)^2 arrays: evidence is -inf for segments too short to exist,
-    intercept and slope are 0 there. Only the allowed upper triangle is
-    computed (about half the table), as flat arrays scattered back.
-    """
-    iu, ju = np.triu_indices(z.size + 1, k=min_len)
-    with np.errstate(invalid="ignore", divide="ignore", over="ignore"):
-        ev, icp, slp = _segment_tables_flat(z, w, sigma2, scale, tau0, tau1, max_order, iu, ju)
-    shape = (z.size + 1, z.size + 1)
-    L = np.full(shape, NEG)
-    L[iu, ju] = ev
-    ic = np.zeros(shape)
-    ic[iu, ju] = icp
-    sl = np.zeros(shape)
-    sl[iu, ju] = slp
-    return L, ic, sl
 
+def _segments(sums: np.ndarray, start: np.ndarray, sigma2: float, max_order: int):
+    """Log evidence, level at time 0 and slope of segments, from their sums and start times.
 
-def _segment_tables_flat(z, w, sigma2, scale, tau0, tau1, max_order, iu, ju):
-    T = z.size
-    u = np.arange(T, dtype=float) / scale
-
-    def prefix(v):
-        return np.concatenate([[0.0], np.cumsum(v)])
-
-    pw, pu, puu = prefix(w), prefix(w * u), prefix(w * u * u)
-    pz, puz = prefix(w * z), prefix(w * u * z)
-    n = pw[ju] - pw[iu]
-    su = pu[ju] - pu[iu]
-    suu = puu[ju] - puu[iu]
-    sz = pz[ju] - pz[iu]
-    suz = puz[ju] - puz[iu]
-    a = (np.arange(T + 1, dtype=float) / scale)[iu]
-    # Re-centre time on each segment's start so intercepts are start levels.
-    st = su - a * n
-    stt = suu - 2 * a * su + a * a * n
-    sty = suz - a * sz
-
-    a0 = n / sigma2 + 1 / tau0 ** 2
-    b0 = sz / sigma2
-    ev0 = 0.5 * b0 * b0 / a0 - 0.5 * np.log(a0) - math.log(tau0)
-    c0 = b0 / a0
+    ``sums`` holds, per segment, the sums of weight, time, squared time, value and
+    time times value; the evidence is averaged over a constant and a linear trend.
+    """
+    n, su, suu, sz, suz = sums
+    # Time counts from each segment's start, so that levels are start levels.
+    st = su - start * n
+    stt = suu - 2 * start * su + start * start * n
+    sty = suz - start * sz
+    a11 = n / sigma2 + 1 / LEVEL ** 2
+    b1 = sz / sigma2
+    level = b1 / a11
+    flat = 0.5 * b1 * level - 0.5 * np.log(a11) - math.log(LEVEL)
     if max_order < 1:
-        return ev0, c0, np.zeros_like(c0)
-    a11 = a0
+        return flat, level, np.zeros_like(level)
     a12 = st / sigma2
-    a22 = stt / sigma2 + 1 / tau1 ** 2
-    b1, b2 = b0, sty / sigma2
+    a22 = stt / sigma2 + 1 / RATE ** 2
+    b2 = sty / sigma2
     det = a11 * a22 - a12 * a12
-    quad = (a22 * b1 * b1 - 2 * a12 * b1 * b2 + a11 * b2 * b2) / det
-    ev1 = 0.5 * quad - 0.5 * np.log(det) - math.log(tau0 * tau1)
-    ev = np.logaddexp(ev0, ev1) + math.log(0.5)
-    p1 = 1.0 / (1.0 + np.exp(np.clip(ev0 - ev1, -700, 700)))
-    c1 = (a22 * b1 - a12 * b2) / det
-    d1 = (a11 * b2 - a12 * b1) / det
-    return ev, (1 - p1) * c0 + p1 * c1, p1 * d1
+    level1 = (a22 * b1 - a12 * b2) / det
+    rate1 = (a11 * b2 - a12 * b1) / det
+    sloped = 0.5 * (b1 * level1 + b2 * rate1) - 0.5 * np.log(det) - math.log(LEVEL * RATE)
+    evidence = np.logaddexp(flat, sloped)
+    share = np.exp(sloped - evidence)
+    rate = share * rate1
+    return evidence - math.log(2), (1 - share) * level + share * level1 - rate * start, rate
 
 
-def _log_placements(T: int, m: int, min_len: int) -> float:
-    """log of the number of ways to cut T positions into m segments of >= min_len."""
-    free = T - m * min_len
-    if free < 0:
-        return NEG
-    return math.lgamma(free + m) - math.lgamma(m) - math.lgamma(free + 1)
-
-
-def _trend_posterior(z, w, sigma2, max_cp, min_sep, max_order, scale=None):
+def _trend_posterior(z, w, sigma2, min_sep, max_order):
+    """Posterior mean trend, probability of a change at each position, log evidence."""
     T = z.size
-    scale = float(scale or max(min_sep, 1))
-    tau0, tau1 = 3.0, 3.0
-    L, icp, slp = _segment_tables(z, w, sigma2, scale, tau0, tau1, max_order, min_sep)
-    idx = np.arange(T + 1)
-    allowed = (idx[None, :] - idx[:, None]) >= min_sep
-
-    n_seg = max_cp + 1
-    F = np.full((n_seg + 1, T + 1), NEG)
-    F[0, 0] = 0.0
-    buf = np.empty_like(L)
-    for m in range(1, n_seg + 1):
-        F[m] = _logsumexp(np.add(F[m - 1][:, None], L, out=buf), axis=0, scratch=True)
-    B = np.full((n_seg + 1, T + 1), NEG)
-    B[0, T] = 0.0
-    for m in range(1, n_seg + 1):
-        B[m] = _logsumexp(np.add(L, B[m - 1][None, :], out=buf), axis=1, scratch=True)
-
-    logprior = np.full(2 * n_seg + 2, NEG)
-    for m in range(1, n_seg + 1):
-        lp = _log_placements(T, m, min_sep)
-        if np.isfinite(lp):
-            logprior[m] = -math.log(n_seg) - lp
-    terms = np.array([logprior[m] + F[m, T] for m in range(1, n_seg + 1)])
-    Z = float(_logsumexp(terms, axis=0))
-
-    # G[m1, j]: segments after j, with the prior of the total count folded in.
-    G = np.full((n_seg, T + 1), NEG)
-    for m1 in range(n_seg):
-        parts = [B[m2] + logprior[m1 + 1 + m2] for m2 in range(0, n_seg - m1)]
-        G[m1] = _logsumexp(np.stack(parts), axis=0)
-    cross = _logsumexp(F[:n_seg, :, None] + G[:, None, :], axis=0, scratch=True)
-    with np.errstate(invalid="ignore"):
-        logP = L + cross - Z
-    P = np.where(np.isfinite(logP), np.exp(np.minimum(logP, 0.0)), 0.0)
-
-    cp_occ = P.sum(axis=1)[:T].copy()
+    time = np.arange(T + 1) / min_sep
+    u = time[:T]
+    sums = np.zeros((5, T + 1))
+    np.cumsum(np.stack([w, w * u, w * u * u, w * z, w * u * z]), axis=1, out=sums[:, 1:])
+    change = math.log(CHANGE / (1 - CHANGE))
+
+    # before[i]: everything up to i, with a new segment starting there.
+    before = np.full(T + 1, -np.inf)
+    before[0] = 0.0
+    for j in range(min(min_sep, T), T + 1):
+        starts = max(j - min_sep + 1, 1)
+        evidence, _, _ = _segments(sums[:, j, None] - sums[:, :starts], time[:starts], sigma2, max_order)
+        before[j] = _log_sum(before[:starts] + evidence) + (change if j < T else 0.0)
+    total = before[T]
+
+    # after[i]: everything from i on, the change at i included. Each segment adds its line
+    # from its start to its end.
+    after = np.full(T + 1, -np.inf)
+    after[T] = 0.0
+    level, rate = np.zeros(T + 1), np.zeros(T + 1)
+    for i in range(max(T - min_sep, 0), -1, -1):
+        if not np.isfinite(before[i]):
+            continue
+        first = min(i + min_sep, T)
+        evidence, at_zero, slope = _segments(sums[:, first:] - sums[:, i, None], time[i], sigma2, max_order)
+        onward = evidence + after[first:]
+        after[i] = _log_sum(onward) + change
+        p = np.exp(before[i] + onward - total)
+        for line, part in ((level, p * at_zero), (rate, p * slope)):
+            line[i] += part.sum()
+            line[first:] -= part
+    with np.errstate(under="ignore"):
+        cp_occ = np.clip(np.exp(before[:T] + after[:T] - change - total), 0.0, 1.0)
     cp_occ[0] = 0.0
-    cp_occ = np.clip(cp_occ, 0.0, 1.0)
-
-    u = idx / scale
-    level = P * np.where(allowed, icp - slp * u[:, None], 0.0)
-    rate = P * np.where(allowed, slp, 0.0)
-
-    def covering(M):
-        rc = np.flip(np.cumsum(np.flip(M, axis=1), axis=1), axis=1)
-        Q = np.cumsum(rc[:, 1:], axis=0)
-        return np.diagonal(Q)[:T]
-
-    mass = covering(P)
-    mass = np.where(mass > 0, mass, 1.0)
-    trend = (covering(level) + u[:T] * covering(rate)) / mass
-    return trend, cp_occ, Z
+    return np.cumsum(level)[:T] + u * np.cumsum(rate)[:T], cp_occ, total
 
 
-def _candidates(cp_occ: np.ndarray, max_cp: int, min_sep: int, floor: float = 1e-3) -> np.ndarray:
-    out = np.full(max_cp, np.nan)
-    taken: list[int] = []
-    for pos in np.argsort(-cp_occ, kind="stable"):
-        if len(taken) == max_cp or cp_occ[pos] < floor:
-            break
-        if all(abs(int(pos) - t) >= min_sep for t in taken):
-            taken.append(int(pos))
-    for k, pos in enumerate(taken):
-        out[k] = pos + 1
-    return out
+def _candidates(cp_occ: np.ndarray, min_sep: int) -> np.ndarray:
+    """1-based positions of all peaks, strongest first; of equal neighbours the first."""
+    padded = np.pad(cp_occ, min_sep - 1)
+    around = np.lib.stride_tricks.sliding_window_view(padded, 2 * min_sep - 1)
+    peaks = np.flatnonzero((cp_occ > 0) & (around.argmax(axis=1) == min_sep - 1))
+    return peaks[np.argsort(-cp_occ[peaks], kind="stable")] + 1.0
 
 
 def _harmonics(T: int, period: float, order: int) -> np.ndarray:
@@ -242,7 +177,7 @@ def _harmonics(T: int, period: float, order: int) -> np.ndarray:
     return np.stack(cols, axis=1)
 
 
-def decompose(values, max_cp: int = 5, min_sep: int = 10, max_order: int = 1,
+def decompose(values, min_sep: int = 10, max_order: int = 1,
               period: float | None = None, harmonics: int = 2, iterations: int = 3) -> Fit:
     """Decompose one series (NaN or None for missing values)."""
     y = np.asarray([np.nan if v is None else v for v in values], dtype=float)
@@ -261,12 +196,10 @@ def decompose(values, max_cp: int = 5, min_sep: int = 10, max_order: int = 1,
     else:
         z = np.where(ok, (y - mu) / sd, 0.0)
         sigma2 = _noise_variance(z, ok, 2 * min_sep + 1)
-        cps = max_cp if T >= 2 * min_sep else 0
-        seg = min_sep if T >= 2 * min_sep else 1
         H = _harmonics(T, period, harmonics) if period else None
         s = np.zeros(T)
         for _ in range(iterations if H is not None else 1):
-            trend_z, cp_occ, log_ev = _trend_posterior(np.where(ok, z - s, 0.0), w, sigma2, cps, seg, max_order)
+            trend_z, cp_occ, log_ev = _trend_posterior(np.where(ok, z - s, 0.0), w, sigma2, min_sep, max_order)
             if H is None:
                 break
             coef, *_ = np.linalg.lstsq(H[ok], (z - trend_z)[ok], rcond=None)
@@ -281,5 +214,5 @@ def decompose(values, max_cp: int = 5, min_sep: int = 10, max_order: int = 1,
     r2 = float(1 - np.sum(resid ** 2) / ss_tot) if ss_tot > 0 else float("nan")
     nz = ok & (y != 0)
     mape = float(np.mean(np.abs((y - fitted)[nz] / y[nz]))) if nz.any() else float("nan")
-    return Fit(trend, slope, fitted, season, cp_occ, _candidates(cp_occ, max_cp, min_sep),
+    return Fit(trend, slope, fitted, season, cp_occ, _candidates(cp_occ, min_sep),
                r2, rmse, mape, float(log_ev))

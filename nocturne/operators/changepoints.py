@@ -71,8 +71,8 @@ def _fit_group(keys: Sequence[str], order: str, value: str, date_col: str, param
 
 
 def decompose_series(series: DataFrame, keys: Sequence[str] = ("gx", "gy"), order: str = "pos",
-                     value: str = "value", date_col: str = "date", max_cp: int = 5,
-                     min_sep: int = 10, max_order: int = 1, period: float | None = None) -> DataFrame:
+                     value: str = "value", date_col: str = "date", min_sep: int = 10,
+                     max_order: int = 1, period: float | None = None) -> DataFrame:
     """Fit every series: trend, slope, fitted values, candidates, change probability
     per position and fit metrics (the ``fits`` table), one row per series."""
     keys = list(keys)
@@ -83,7 +83,7 @@ def decompose_series(series: DataFrame, keys: Sequence[str] = ("gx", "gy"), orde
     src = series.select(*keys, order, date_col, value).repartition(shuffle_width(series.sparkSession), *keys)
     key_fields = [src.schema[k] for k in keys]
     schema = T.StructType(key_fields + FIT_FIELDS)
-    params = dict(max_cp=max_cp, min_sep=min_sep, max_order=max_order, period=period)
+    params = dict(min_sep=min_sep, max_order=max_order, period=period)
     return src.groupBy(*keys).applyInPandas(_fit_group(keys, order, value, date_col, params), schema)
 
 

@@ -108,3 +108,28 @@ def test_model_summary_arrays(spark):
     s = cp.model_summary(f, cp.detect_declines(f)).first()
     assert s.cp_index == [3] and s.cp_date == ["2017-01-04"] and s.cp_prob == [0.9] and s.n_cp == 1
     assert s.season_order is None and s.freq == 1 and math.isclose(s.r2, 0.9)
+
+
+def test_every_fall_of_a_busy_series_is_found():
+    days = np.arange(780)
+    y = np.where(days // 60 % 2 == 0, 30.0, 10.0) + np.random.default_rng(4).normal(0, 0.5, days.size)
+    assert sorted(declines(decompose(y), min_prob=0.5)) == list(range(60, 780, 120))
+
+
+def test_a_short_series_keeps_its_slope():
+    trend = decompose(10 - 5 * np.arange(19) / 18).trend
+    assert math.isclose(trend[0] - trend[-1], 5.0, rel_tol=0.05)
+
+
+def test_memory_grows_with_the_length_only():
+    import tracemalloc
+
+    def peak(days):
+        y = np.random.default_rng(5).normal(0, 1, days)
+        tracemalloc.start()
+        decompose(y)
+        top = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return top
+
+    assert peak(1200) < 3 * peak(600)
