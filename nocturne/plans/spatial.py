@@ -120,3 +120,11 @@ def incident_radiance_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     incidents = inputs.read_incidents(read_table(spark, tables_dir, "incidents"))
     out = inc_ops.incident_radiance_change(incidents, daily)
     return out.select("incident_id", "region_code", "date", "before", "after", "ratio")
+
+
+def urban_radiance_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean valid radiance per county and day over the county's built-up cells."""
+    obs = read_obs(spark, tables_dir)
+    urban = geo.cells_in_mask(distinct_cells(obs), read_table(spark, tables_dir, "builtup").select("geom"))
+    members = geo.clip_to_regions(urban.select("gx", "gy").distinct(), _polygons(spark, tables_dir))
+    return daily_radiance(masked_series(obs, keep=()), members)
