@@ -53,9 +53,14 @@ def _invalidation(spark, tables_dir):
     return out_ops.invalidate_regions(_ledger_lines(spark, tables_dir), _found(spark, tables_dir), codes)
 
 
-def invalidate_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ledger after removing multi-tile counties from every state."""
-    survivors, _, _ = _invalidation(spark, tables_dir)
+def invalidate_regions(spark: SparkSession, tables_dir: str, audit_path: str | None = None) -> DataFrame:
+    """The ledger after removing multi-tile counties from every state.
+
+    What was removed, and from where, is written to ``audit_path`` (a new folder
+    under the shared checkpoint folder by default).
+    """
+    survivors, _, audit = _invalidation(spark, tables_dir)
+    audit.write.parquet(audit_path or scratch_path(spark, "invalidation-audit"))
     return survivors.select("state", "line_no", "region_code")
 
 
@@ -127,6 +132,8 @@ def _windows(spark, tables_dir):
     return inputs.read_date_windows(raw, chars=CODE_STRIP)
 
 
+# Rows of cells that one writer of a county's series takes.
+WRITER_BAND = 240
 SERIES_SCHEMA = "xy_id string, gx int, gy int, date date, value double, region_code string"
 
 
@@ -136,73 +143,104 @@ def pending_region_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return region_series(read_obs(spark, tables_dir), features, _windows(spark, tables_dir))
 
 
-def extract_region_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The resumable extraction run into a new folder under the shared checkpoint
-    folder; returns the county series as written."""
+def extract_region_series(spark: SparkSession, tables_dir: str, out_root: str | None = None,
+                          ledger_path: str | None = None, batches: int = 1) -> DataFrame:
+    """The county series that ``run_extraction`` has written.
+
+    Pass the same ``out_root`` and ``ledger_path`` again to resume a run; without
+    them a new run starts in a folder under the shared checkpoint folder.
+    """
     root = scratch_path(spark, "extraction")
-    run = run_extraction(spark, tables_dir, os.path.join(root, "out"), os.path.join(root, "ledger"))
+    run = run_extraction(spark, tables_dir, out_root or os.path.join(root, "out"),
+                         ledger_path or os.path.join(root, "ledger"), batches=batches)
     return run["series"].select("region_code", "xy_id", "gx", "gy", "date", "value")
 
 
+def _write_regions(spark: SparkSession, tables_dir: str, features: DataFrame, out_root: str, with_grids: bool) -> None:
+    """Series, boundaries and cell grids of the counties in ``features``, replacing what they had."""
+    series = region_series(read_obs(spark, tables_dir), features, _windows(spark, tables_dir))
+    # A county's rows are dealt by bands of cells: large counties get several writers, small ones few files.
+    dealt = series.repartition("region_code", F.floor(F.col("gy") / WRITER_BAND))
+    sinks.replace_by_region(dealt, os.path.join(out_root, "series"))
+    sinks.write_geometries(features.select("region_code", "feature_id", "state", "geom"),
+                           os.path.join(out_root, "boundaries"))
+    if with_grids:
+        sinks.write_geometries(geo.build_grid(features), os.path.join(out_root, "grids"))
+
+
 def run_extraction(spark: SparkSession, tables_dir: str, out_root: str, ledger_path: str,
-                   with_grids: bool = True) -> dict[str, DataFrame]:
+                   with_grids: bool = True, batches: int = 1) -> dict[str, DataFrame]:
     """The resumable extraction run.
 
     Pending counties are those requested, with a boundary, and in neither the
-    progress files nor the typed ledger at ``ledger_path``. Writes each one's
-    series (its own folder per county), boundary and cell grid, reports
-    unmatched requests, quarantines unusable granules and counties with no
-    observed cell, and only then appends the finished counties to the typed
-    ledger. A quarantined county stays out of the ledger, so the next run
-    tries it again.
+    progress files nor the typed ledger at ``ledger_path``. They are dealt into
+    ``batches``. Each batch writes its counties' series (a folder per county),
+    boundaries and cell grids, and only then enters them in the ledger, so a run
+    that stops loses one batch at most. Every batch reads the observations again.
+    A county without any observed cell has an empty series and counts as written.
+    Requests without a boundary are written to ``unmatched``, and granules that
+    cannot be used to ``quarantine``.
     """
-    todo, features = pending_features(spark, tables_dir)
+    _, features = pending_features(spark, tables_dir)
     committed = read_if_exists(spark, ledger_path)
     if committed is not None:
-        todo = todo.join(committed.select("region_code"), "region_code", "left_anti")
-        features = features.join(todo, "region_code", "left_semi")
-    series = region_series(read_obs(spark, tables_dir), features, _windows(spark, tables_dir))
-    series_path = os.path.join(out_root, "series")
-    sinks.replace_by_region(series, series_path)
-    # Codes keep their leading zeros: the folder values are read as text.
-    written = spark.read.schema(SERIES_SCHEMA).option("basePath", series_path).parquet(series_path)
-    sinks.write_geometries(features.select("region_code", "feature_id", "state", "geom"),
-                           os.path.join(out_root, "boundaries"))
-    if with_grids:
-        sinks.write_geometries(geo.build_grid(features), os.path.join(out_root, "grids"))
-    produced = written.select("region_code").distinct()
-    counties_failed = todo.join(produced, "region_code", "left_anti").select(
-        F.lit("county").alias("kind"), F.col("region_code").alias("key"),
-        F.lit("no observed cell inside the county").alias("error"),
-    )
-    granules_failed = failed_granules(_t(spark, tables_dir, "granules")).select(
-        F.lit("granule").alias("kind"), F.col("path").alias("key"), "error")
-    quarantine_path = os.path.join(out_root, "quarantine")
-    counties_failed.unionByName(granules_failed).write.mode("overwrite").parquet(quarantine_path)
-    quarantine = spark.read.parquet(quarantine_path)
-    states = features.select("state", "region_code").distinct()
-    done = states.join(produced, "region_code", "left_semi")
-    ledger = sinks.commit_progress(done, ledger_path)
+        features = features.join(committed.select("region_code"), "region_code", "left_anti")
+
+    known = geo.read_polygons(_t(spark, tables_dir, "counties").select("feature_id", "region_code", "state", "srid", "geom"))
     requested = reg_ops.request_codes(_t(spark, tables_dir, "county_requests"), CODE_STRIP)
-    unmatched = reg_ops.unmatched_regions(requested, geo.read_polygons(
-        _t(spark, tables_dir, "counties").select("feature_id", "region_code", "state", "srid", "geom")
-    ).select("region_code"))
-    return {"series": written, "ledger": ledger, "quarantine": quarantine, "unmatched": unmatched}
+    reports = {
+        "unmatched": reg_ops.unmatched_regions(requested, known.select("region_code")),
+        "quarantine": failed_granules(_t(spark, tables_dir, "granules")).select(
+            F.lit("granule").alias("kind"), F.col("path").alias("key"), "error"),
+    }
+    for name, rows in reports.items():
+        rows.write.mode("overwrite").parquet(os.path.join(out_root, name))
+
+    for batch in range(batches):
+        mine = features.where(F.pmod(F.crc32("region_code"), F.lit(batches)) == batch)
+        _write_regions(spark, tables_dir, mine, out_root, with_grids)
+        ledger = sinks.commit_progress(mine.select("state", "region_code"), ledger_path)
+    # Codes keep their leading zeros: the folder values are read as text.
+    series = sinks.read_by_region(spark, os.path.join(out_root, "series"), SERIES_SCHEMA)
+    return {"series": series, "ledger": ledger,
+            **{name: spark.read.parquet(os.path.join(out_root, name)) for name in reports}}
 
 
 def commit_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The typed ledger after a run: cleaned existing entries plus every pending county.
 
-    The cleaned progress files seed the ledger, the pending counties are
-    appended after them, and a second commit of the same counties adds nothing.
+    The cleaned progress files seed the ledger. The pending counties follow once
+    their series and boundaries are written.
     """
-    ledger_path = scratch_path(spark, "ledger")
-    existing = inputs.read_ledger(_t(spark, tables_dir, "done_log")).select("state", "region_code")
-    sinks.commit_progress(existing, ledger_path)
-    todo, features = pending_features(spark, tables_dir)
-    finished = features.select("state", "region_code").distinct()
-    sinks.commit_progress(finished, ledger_path)
-    return sinks.commit_progress(finished, ledger_path).select("state", "region_code")
+    root = scratch_path(spark, "progress")
+    ledger_path = os.path.join(root, "ledger")
+    sinks.commit_progress(inputs.read_ledger(_t(spark, tables_dir, "done_log")), ledger_path)
+    run = run_extraction(spark, tables_dir, os.path.join(root, "out"), ledger_path, with_grids=False)
+    return run["ledger"].select("state", "region_code")
+
+
+def write_geometries(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Each requested county's stored boundary features with the extent of its stored cell grid.
+
+    Boundaries and grids are kept under ``root`` (a new folder under the shared
+    checkpoint folder by default) by county; a rerun replaces a county's shapes
+    whole and leaves other counties alone.
+    """
+    root = root or scratch_path(spark, "geometries")
+    counties = _t(spark, tables_dir, "counties").select("feature_id", "region_code", "state", "srid", "geom")
+    requested = reg_ops.request_codes(_t(spark, tables_dir, "county_requests"), CODE_STRIP)
+    features = geo.read_polygons(counties).where("geom IS NOT NULL").join(requested, "region_code", "left_semi")
+    back = {}
+    for name, rows in (("boundaries", features.select("region_code", "feature_id", "geom")),
+                       ("grids", geo.build_grid(features))):
+        sinks.write_geometries(rows, os.path.join(root, name))
+        back[name] = sinks.read_by_region(spark, os.path.join(root, name), rows.schema)
+    extent = back["grids"].groupBy("region_code").agg(
+        F.count(F.lit(1)).alias("grid_cells"), F.min("gx").alias("first_gx"), F.max("gx").alias("last_gx"),
+        F.min("gy").alias("first_gy"), F.max("gy").alias("last_gy"))
+    return back["boundaries"].join(extent, "region_code", "left").select(
+        "region_code", "feature_id", "geom", F.coalesce("grid_cells", F.lit(0)).alias("grid_cells"),
+        "first_gx", "last_gx", "first_gy", "last_gy")
 
 
 def pixel_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from nocturne.operators.reshape import order_wide_columns, pivot_wide, unpivot_wide
@@ -144,8 +145,12 @@ def test_extraction_run_resumes_from_its_ledger(spark, sf0001, tmp_path):
     assert series.select(*cols).exceptAll(want.select(*cols)).count() == 0
     assert want.select(*cols).exceptAll(series.select(*cols)).count() == 0
     n_ledger = first["ledger"].count()
+    # A county without an observed cell has an empty series, which counts as written.
+    todo, _ = jobs.pending_features(spark, sf0001)
     produced = {r[0] for r in series.select("region_code").distinct().collect()}
-    assert {r[0] for r in first["ledger"].select("region_code").collect()} == produced
+    committed = {r[0] for r in first["ledger"].select("region_code").collect()}
+    assert committed == {r.region_code for r in todo.collect()} >= produced
+    assert first["unmatched"].count() > 0
     kinds = {r[0] for r in first["quarantine"].select("kind").distinct().collect()}
     assert "granule" in kinds
 
@@ -155,6 +160,49 @@ def test_extraction_run_resumes_from_its_ledger(spark, sf0001, tmp_path):
     assert second["series"].count() == n_series
 
 
+def test_a_stopped_extraction_keeps_its_finished_batches(spark, sf0001, tmp_path, monkeypatch):
+    from nocturne.plans import outputs as jobs
+
+    out, ledger = str(tmp_path / "out"), str(tmp_path / "ledger")
+    write, written = jobs._write_regions, []
+
+    def stops_at_the_second(spark, tables_dir, features, *rest):
+        codes = {r[0] for r in features.select("region_code").collect()}
+        if len(written) == 1:
+            written.append(codes)
+            raise OSError("made up for the test: the store is gone")
+        written.append(codes)
+        write(spark, tables_dir, features, *rest)
+
+    monkeypatch.setattr(jobs, "_write_regions", stops_at_the_second)
+    with pytest.raises(OSError, match="made up"):
+        jobs.run_extraction(spark, sf0001, out, ledger, with_grids=False, batches=2)
+    done = {r.region_code for r in spark.read.parquet(ledger).collect()}
+    assert done == written[0] and written[1] and not written[0] & written[1]
+
+    run = jobs.run_extraction(spark, sf0001, out, ledger, with_grids=False)
+    assert written[2] == written[1]
+    assert {r.region_code for r in run["ledger"].collect()} == written[0] | written[1]
+    assert run["series"].count() == jobs.pending_region_series(spark, sf0001).count()
+
+
+def test_stored_shapes_are_replaced_whole_and_keep_their_codes(spark, tmp_path):
+    path, schema = str(tmp_path / "shapes"), "region_code string, feature_id long"
+    sinks.write_geometries(spark.createDataFrame([("01001", 1), ("01001", 2), ("01003", 3)], schema), path)
+    sinks.write_geometries(spark.createDataFrame([("01001", 9)], schema), path)
+    got = {(r.region_code, r.feature_id) for r in sinks.read_by_region(spark, path, schema).collect()}
+    assert got == {("01001", 9), ("01003", 3)}
+
+
+def test_invalidation_writes_its_audit(spark, sf0001, tmp_path):
+    from nocturne.plans import outputs as jobs
+
+    path = str(tmp_path / "audit")
+    left = {r.region_code for r in jobs.invalidate_regions(spark, sf0001, path).collect()}
+    removed = {r.region_code for r in spark.read.parquet(path).where("in_ledger").collect()}
+    assert removed and not removed & left
+
+
 def test_reprocessing_plan_writes_ledger_outputs_and_lists(spark, sf0001, tmp_path):
     from nocturne.plans import outputs as jobs
 
