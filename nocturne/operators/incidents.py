@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nocturne.session import shuffle_width
+
 CALENDAR_START = dt.date(2012, 1, 1)
 CALENDAR_END = dt.date(2024, 12, 31)
 
@@ -31,6 +33,8 @@ def incident_calendar(incidents: DataFrame, start: dt.date = CALENDAR_START,
     lo, hi = F.lit(start), F.lit(end)
     in_range = F.when(F.col("date").between(lo, hi), F.col("date"))
     pairs = incidents.groupBy(*PAIR).agg(F.collect_set(in_range).alias("_days"))
+    # Few small rows become thousands each: without this, one task would build them all.
+    pairs = pairs.repartition(shuffle_width(incidents.sparkSession), *PAIR)
     days = pairs.select(*PAIR, "_days", F.explode(F.sequence(lo, hi)).alias("date"))
     return days.select(*PAIR, "date", F.array_contains("_days", F.col("date")).cast("int").alias("flag"))
 
