@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nocturne.session import shuffle_width
@@ -112,3 +112,57 @@ def incident_calendar_wide(incidents: DataFrame, start: dt.date = CALENDAR_START
     days = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
     day_cols = [f"_flags[{i}] AS `{d.isoformat()}`" for i, d in enumerate(days)]
     return pairs.select(*PAIR, flags.alias("_flags")).selectExpr(*PAIR, *day_cols)
+
+
+def disaster_light_panel(daily: DataFrame, incidents: DataFrame) -> DataFrame:
+    """Every row of ``daily`` with its distance in days to the county's incidents.
+
+    ``daily`` has region_code, date, mean_value. ``incident`` is 1 on days an incident
+    began, ``days_since`` counts from the latest one up to that day and ``days_until`` to the
+    next one from that day on; both are 0 on the day itself and null without such an
+    incident. Undated incidents are ignored and repeated ones count once.
+    """
+    begins = incidents.where("date is not null").select(
+        "region_code", "date", F.lit(None).cast("double").alias("mean_value"), F.col("date").alias("_begin")).distinct()
+    days = daily.select("region_code", "date", "mean_value", F.lit(None).cast("date").alias("_begin"),
+                        F.lit(True).alias("_observed"))
+    both = days.unionByName(begins.withColumn("_observed", F.lit(False)))
+    # Range frames hold all rows of the same day, so an incident reaches the row of its own day.
+    county = Window.partitionBy("region_code")
+    up_to = county.orderBy("date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    from_then = county.orderBy(F.desc("date")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    since = F.datediff("date", F.max("_begin").over(up_to))
+    until = F.datediff(F.min("_begin").over(from_then), "date")
+    near = both.withColumns({"days_since": since, "days_until": until}).where("_observed")
+    return near.select("region_code", "date", "mean_value",
+                       F.coalesce((F.col("days_since") == 0).cast("int"), F.lit(0)).alias("incident"),
+                       "days_since", "days_until")
+
+
+def incident_recovery(incidents: DataFrame, daily: DataFrame, days: int = 7, tolerance: float = 1e-6) -> DataFrame:
+    """When a county's light was back at the mean of the ``days`` days before an incident.
+
+    ``daily`` has region_code, date, mean_value. Means are taken over ``days`` calendar days
+    in a row, of the days that have a value. ``recovered_on`` is the first day of the earliest
+    such span, from the incident's date on, whose mean reaches ``before``; a shortfall
+    under the share ``tolerance`` is none. Incidents without a date, or without any value
+    in the days before, are left out.
+
+    Each day counts towards the ``days`` spans that hold it. A county's spans form one
+    list no longer than its calendar, which each distinct date of an incident searches.
+    """
+    starts = F.sequence(F.date_sub("date", days - 1), F.col("date"))
+    spans = (daily.where("mean_value is not null").select("region_code", "mean_value", F.explode(starts).alias("start"))
+             .groupBy("region_code", "start").agg(F.avg("mean_value").alias("mean")))
+    calendar = spans.groupBy("region_code").agg(F.sort_array(F.collect_list(F.struct("start", "mean"))).alias("_spans"))
+    dated = incidents.where("date is not null").select("incident_id", "region_code", "date")
+
+    own = F.filter("_spans", lambda s: s["start"] == F.date_sub("date", days))
+    found = dated.select("region_code", "date").distinct().join(calendar, "region_code")
+    found = found.withColumn("before", F.get(own, F.lit(0))["mean"]).where("before is not null")
+    enough = F.col("before") - F.abs("before") * tolerance
+    back = F.filter("_spans", lambda s: (s["start"] >= F.col("date")) & (s["mean"] >= enough))
+    found = found.select("region_code", "date", "before", F.get(back, F.lit(0))["start"].alias("recovered_on"))
+    return dated.join(found, ["region_code", "date"]).select(
+        "incident_id", "region_code", "date", "before", "recovered_on",
+        F.datediff("recovered_on", "date").alias("days_dark"))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nocturne.functions.codes import CODE_STRIP, normalize_region_code
+from nocturne.operators.series import axis_column
 
 
 def region_codes(counties: DataFrame, chars: str = CODE_STRIP) -> DataFrame:
@@ -88,14 +89,14 @@ def in_any_window(date: Column, windows: Column) -> Column:
     return windows.isNull() | inside
 
 
-def within_windows(regions: DataFrame, windows: DataFrame, axis: Sequence) -> DataFrame:
+def within_windows(regions: DataFrame, windows: DataFrame, axis: Column | Sequence) -> DataFrame:
     """Pair each region with the axis dates it should extract.
 
     A region with windows keeps dates inside any of them (a reversed window
-    keeps nothing); a region with none keeps every date. The axis is a bounded
-    list of days, filtered per region row, so no cross product is planned.
+    keeps nothing); a region with none keeps every date. The axis is one
+    array of days, filtered per region row, so no cross product is planned.
     """
     per_region = regions.select("region_code").distinct().join(collect_windows(windows), "region_code", "left")
-    axis_col = F.array(*[F.lit(d) for d in axis]) if axis else F.array().cast("array<date>")
-    kept = F.filter(axis_col, lambda d: in_any_window(d, F.col("windows")))
+    per_region = per_region.withColumn("_axis", axis_column(axis))
+    kept = F.filter("_axis", lambda d: in_any_window(d, F.col("windows")))
     return per_region.select("region_code", F.explode(kept).alias("date"))

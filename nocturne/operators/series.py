@@ -14,21 +14,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# The largest axis collected to the driver: about 270 years of days.
-MAX_AXIS_LENGTH = 100_000
 
+def observed_axis(df: DataFrame, date_col: str = "date") -> Column:
+    """Sorted distinct dates of ``df``, null left out: the axis that positions count along.
 
-def observed_axis(df: DataFrame, date_col: str = "date") -> list:
-    """Sorted distinct dates of ``df``: the axis that positions count along.
-
-    Spark computes the distinct dates; only that bounded list (one entry per
-    day) reaches the driver, where it becomes a literal for ``posexplode``.
+    The result is a scalar subquery holding one array with an entry per day. It runs with
+    the job that uses it; nothing is read while that job is being put together.
     """
-    dates = [r[0] for r in df.select(date_col).distinct().where(F.col(date_col).isNotNull())
-             .orderBy(date_col).limit(MAX_AXIS_LENGTH + 1).collect()]
-    if len(dates) > MAX_AXIS_LENGTH:
-        raise ValueError(f"series axis longer than {MAX_AXIS_LENGTH} dates")
-    return dates
+    return df.agg(F.sort_array(F.collect_set(date_col))).scalar()
 
 
 def calendar_axis(start, end) -> list:
@@ -39,11 +32,14 @@ def calendar_axis(start, end) -> list:
     return [start + dt.timedelta(days=i) for i in range(n + 1)]
 
 
-def _axis_literal(axis: Sequence) -> Column:
+def axis_column(axis: Column | Sequence) -> Column:
+    """The axis as an array column, from a list of dates or from a column that is one already."""
+    if isinstance(axis, Column):
+        return axis
     return F.array(*[F.lit(d) for d in axis]) if axis else F.array().cast("array<date>")
 
 
-def align_periods(series: DataFrame, axis: Sequence, keys: Sequence[str] = ("gx", "gy"),
+def align_periods(series: DataFrame, axis: Column | Sequence, keys: Sequence[str] = ("gx", "gy"),
                   value: str = "value", date_col: str = "date", min_mean: float | None = None,
                   carry: Sequence[str] = ()) -> DataFrame:
     """Give every key every axis date: ``pos``, ``date`` and ``value`` (NULL where absent).
@@ -62,8 +58,8 @@ def align_periods(series: DataFrame, axis: Sequence, keys: Sequence[str] = ("gx"
     per_key = series.groupBy(*keys).agg(*aggs)
     if min_mean is not None:
         per_key = per_key.where(F.col("_mean") >= F.lit(float(min_mean)))
-    return per_key.select(
-        *keys, *carry, F.posexplode(_axis_literal(axis)).alias("pos", date_col), "_m"
+    return per_key.withColumn("_axis", axis_column(axis)).select(
+        *keys, *carry, F.posexplode("_axis").alias("pos", date_col), "_m"
     ).select(
         *keys, *carry, F.col("pos").cast("int").alias("pos"), date_col,
         F.try_element_at(F.col("_m"), F.col(date_col)).alias(value),

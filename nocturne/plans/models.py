@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from nocturne.functions.grid import cell_id
 from nocturne.operators import changepoints as cp
 from nocturne.operators import incidents as inc_ops
-from nocturne.operators.series import despike_mad, trailing_mean
+from nocturne.operators.series import despike_mad, observed_axis, trailing_mean
 from nocturne.plans.series import clean_cells, dense_series, read_obs
-from nocturne.plans.spatial import membership
+from nocturne.plans.spatial import membership, urban_membership
 from nocturne.session import scratch_path
 from nocturne.sinks import models as model_sinks
 from nocturne.sources import inputs
@@ -57,6 +57,23 @@ def detect_declines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _with_id(cp.detect_declines(fits(spark, tables_dir), CELL))
 
 
+def urban_declines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The declines of every built-up cell in the requested counties: where, when, how probable.
+
+    Only the cells asked for are fitted, on the date axis of all observations, so each
+    cell's declines are those that ``detect_declines`` gives. Their list is written first,
+    as it both selects the observations and names the counties.
+    """
+    wanted = inputs.read_region_requests(read_table(spark, tables_dir, "county_requests"))
+    path = scratch_path(spark, "urban_cells")
+    urban_membership(spark, tables_dir).join(wanted, "region_code", "left_semi").write.parquet(path)
+    cells = spark.read.parquet(path)
+    obs = read_obs(spark, tables_dir)
+    series = clean_cells(obs.join(cells, CELL, "left_semi"), axis=observed_axis(obs))
+    kept = cp.detect_declines(cp.decompose_series(series, keys=CELL), CELL)
+    return kept.join(cells, CELL).select("region_code", cell_id("gx", "gy").alias("xy_id"), "cp_date", "cp_prob")
+
+
 def incident_declines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each dated incident with the declines found within a week of it in its county.
 

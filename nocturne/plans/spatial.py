@@ -122,9 +122,26 @@ def incident_radiance_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("incident_id", "region_code", "date", "before", "after", "ratio")
 
 
+def urban_membership(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(region_code, gx, gy) for the built-up cells among those of ``membership``."""
+    cells = distinct_cells(read_obs(spark, tables_dir))
+    urban = geo.cells_in_mask(cells, read_table(spark, tables_dir, "builtup").select("geom"))
+    return geo.clip_to_regions(urban.select("gx", "gy").distinct(), _polygons(spark, tables_dir))
+
+
 def urban_radiance_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean valid radiance per county and day over the county's built-up cells."""
-    obs = read_obs(spark, tables_dir)
-    urban = geo.cells_in_mask(distinct_cells(obs), read_table(spark, tables_dir, "builtup").select("geom"))
-    members = geo.clip_to_regions(urban.select("gx", "gy").distinct(), _polygons(spark, tables_dir))
-    return daily_radiance(masked_series(obs, keep=()), members)
+    series = masked_series(read_obs(spark, tables_dir), keep=())
+    return daily_radiance(series, urban_membership(spark, tables_dir))
+
+
+def disaster_light_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily radiance of each county's built-up cells with the days since and until its incidents."""
+    incidents = inputs.read_incidents(read_table(spark, tables_dir, "incidents"))
+    return inc_ops.disaster_light_panel(urban_radiance_trend(spark, tables_dir), incidents)
+
+
+def incident_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long after each incident the county's built-up cells were as bright as the week before."""
+    incidents = inputs.read_incidents(read_table(spark, tables_dir, "incidents"))
+    return inc_ops.incident_recovery(incidents, urban_radiance_trend(spark, tables_dir))

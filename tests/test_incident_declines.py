@@ -5,9 +5,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from nocturne.functions.grid import cell_id
 from nocturne.operators import changepoints as cp
 from nocturne.operators.incidents import incident_declines
-from nocturne.plans import models
+from nocturne.plans import models, regions, spatial
 from nocturne.plans.spatial import membership
 from nocturne.sources import inputs
 from nocturne.sources.tables import read_table
@@ -73,3 +74,16 @@ def test_hurricanes_line_up_with_declines(spark, sf001):
 
     assert hit_rate(watched) >= 0.4
     assert hit_rate(watched.withColumn("date", F.date_add("date", 60))) <= 0.15
+
+
+def test_urban_declines_are_those_of_requested_built_up_cells(spark, sf0001):
+    declines = {(r["xy_id"], r["cp_date"]): r["cp_prob"] for r in models.detect_declines(spark, sf0001).collect()}
+    urban = {r["xy_id"] for r in spatial.cells_in_mask(spark, sf0001).collect()}
+    wanted = {r["region_code"] for r in regions.read_region_requests(spark, sf0001).collect()}
+    members = spatial.clip_to_regions(spark, sf0001).selectExpr("region_code", "gx", "gy")
+    placed = {(r[0], r[1]) for r in members.select("region_code", cell_id("gx", "gy")).collect()}
+    want = {(code, cell, date, round(p, 9)) for (cell, date), p in declines.items() for code, at in placed
+            if at == cell and cell in urban and code in wanted}
+    got = [(r[0], r[1], r[2], round(r[3], 9)) for r in models.urban_declines(spark, sf0001).collect()]
+    assert want and len(got) == len(set(got))
+    assert set(got) == want
