@@ -107,6 +107,9 @@ def despike_mad(dense: DataFrame, keys: Sequence[str] = ("gx", "gy"), order: str
     neighbours' median and ``mad`` the median of their absolute deviations
     (no scale factor), the value becomes NULL when ``mad > 0`` and
     ``|value - m| > k * mad``. Neighbours always come from the input.
+
+    A deviation of exactly ``k * mad`` stays. The values are compared as the doubles they are,
+    so for radiances scaled by 0.1 rounding settles such a tie.
     """
     w = Window.partitionBy(*keys).orderBy(order)
     v = F.col(value)

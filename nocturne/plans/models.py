@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from nocturne.functions.grid import cell_id
 from nocturne.operators import changepoints as cp
 from nocturne.operators import incidents as inc_ops
-from nocturne.operators.series import despike_mad, observed_axis, trailing_mean
-from nocturne.plans.series import clean_cells, dense_series, read_obs
+from nocturne.operators.observations import masked_series
+from nocturne.operators.series import observed_axis, series_mean
+from nocturne.plans.series import clean_cells, read_obs
 from nocturne.plans.spatial import membership, urban_membership
 from nocturne.session import scratch_path
 from nocturne.sinks import models as model_sinks
@@ -96,17 +97,15 @@ def model_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def split_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quarantine: series that cannot be fitted and granules that cannot be decoded.
 
-    Series: every observed cell's smoothed series, including cells with no
-    valid value at all, goes through the fit; failures are reported with their
-    error while the others are fitted. Granules: listed ``.h5`` files without a
+    Series: observed cells without a single valid value, found by counting, and lit cells
+    whose fit fails; dim cells are never fitted. Granules: listed ``.h5`` files without a
     usable date and tile, or without all four bands.
     """
-    obs = read_obs(spark, tables_dir)
-    dense = trailing_mean(despike_mad(dense_series(obs)))
-    _, bad_series = cp.split_failures(cp.decompose_series(dense, keys=CELL))
-    series = bad_series.select(
-        F.lit("series").alias("kind"), cell_id("gx", "gy").alias("key"), "error"
-    )
+    counted = series_mean(masked_series(read_obs(spark, tables_dir), keep=()))
+    empty = counted.where("n_valid = 0").select(*CELL, F.lit("series has no values").alias("error"))
+    _, failed = cp.split_failures(fits(spark, tables_dir))
+    series = empty.unionByName(failed.select(*CELL, "error")).select(
+        F.lit("series").alias("kind"), cell_id("gx", "gy").alias("key"), "error")
     granules = failed_granules(read_table(spark, tables_dir, "granules")).select(
         F.lit("granule").alias("kind"), F.col("path").alias("key"), "error")
     return series.unionByName(granules)

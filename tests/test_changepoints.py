@@ -7,8 +7,12 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
+from nocturne.functions.grid import cell_id
 from nocturne.operators import changepoints as cp
 from nocturne.operators.changepoint_model import decompose
+from nocturne.plans.models import split_failures
+from nocturne.sinks import models as sinks
+from nocturne.sources.tables import read_table
 
 T = 120
 
@@ -133,3 +137,30 @@ def test_memory_grows_with_the_length_only():
         return top
 
     assert peak(1200) < 3 * peak(600)
+
+
+def test_a_cell_without_a_valid_value_is_quarantined(spark, sf0001, tmp_path):
+    obs = read_table(spark, sf0001, "pixel_obs")
+    gx, gy = obs.select("gx", "gy").orderBy("gx", "gy").first()
+    # One real cell is given the fill value on all its days, made up for the test.
+    blank = (F.col("gx") == gx) & (F.col("gy") == gy)
+    dn = F.when(blank, F.lit(65535)).otherwise(F.col("dn")).cast(obs.schema["dn"].dataType)
+    obs.withColumn("dn", dn).write.parquet(str(tmp_path / "pixel_obs.parquet"))
+    read_table(spark, sf0001, "granules").write.parquet(str(tmp_path / "granules.parquet"))
+    found = {r["key"] for r in split_failures(spark, str(tmp_path)).where("kind = 'series'").collect()}
+    before = {r["key"] for r in split_failures(spark, sf0001).where("kind = 'series'").collect()}
+    assert found - before == {obs.where(blank).select(cell_id("gx", "gy")).first()[0]}
+
+
+def test_model_stores_take_each_series_once(spark, tmp_path):
+    fits = fits_row(spark)
+    kept = cp.detect_declines(fits).selectExpr("'W1N1' as xy_id", "cp_date", "cp_prob")
+    trends = fits.selectExpr("'W1N1' as xy_id", "*")
+    points_store, trend_store = str(tmp_path / "points"), str(tmp_path / "trends")
+    for _ in range(2):
+        sinks.write_change_points(kept, points_store)
+        sinks.write_trends(trends, trend_store)
+    assert sinks.read_change_points(spark, points_store).count() == kept.count() > 0
+    stored = spark.read.parquet(trend_store)
+    assert stored.count() == 8
+    assert sorted(r["trend"] for r in stored.collect()) == [4.0, 4.0, 4.0, 10.0, 10.0, 10.0, 10.0, 10.0]
