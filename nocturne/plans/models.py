@@ -32,10 +32,10 @@ def fits(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
     return cp.decompose_series(clean_cells(read_obs(spark, tables_dir)), keys=CELL, **params)
 
 
-def committed_fits(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+def committed_fits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fits written once to the shared folder and read back."""
-    path = path or scratch_path(spark, "fits")
-    fits(spark, tables_dir).write.mode("overwrite").parquet(path)
+    path = scratch_path(spark, "fits")
+    fits(spark, tables_dir).write.parquet(path)
     return spark.read.parquet(path)
 
 

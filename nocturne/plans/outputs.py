@@ -72,19 +72,20 @@ def plan_reprocessing(spark: SparkSession, tables_dir: str, out_root: str | None
     counties, one folder per state), ``outputs_kept`` and ``outputs_to_delete``
     (the output files that stay and those to delete; files named by a listing
     are the caller's to delete), ``audit``, and the sorted key lists under
-    ``lists``. Returns the audit as written.
+    ``lists``. Returns the audit as written. An earlier plan is not replaced:
+    each needs an ``out_root`` of its own.
     """
     root = out_root or scratch_path(spark, "reprocessing")
     codes = multi_tile_regions(spark, tables_dir).select("region_code").distinct()
     found = _found(spark, tables_dir)
     survivors, kept_outputs, audit = out_ops.invalidate_regions(_ledger_lines(spark, tables_dir), found, codes)
-    audit.write.mode("overwrite").parquet(os.path.join(root, "audit"))
+    audit.write.parquet(os.path.join(root, "audit"))
     written = spark.read.parquet(os.path.join(root, "audit"))
-    survivors.write.mode("overwrite").partitionBy("state").parquet(os.path.join(root, "ledger"))
-    kept_outputs.select("state", "region_code", "path").write.mode("overwrite").parquet(
+    survivors.write.partitionBy("state").parquet(os.path.join(root, "ledger"))
+    kept_outputs.select("state", "region_code", "path").write.parquet(
         os.path.join(root, "outputs_kept"))
     found.join(codes, "region_code", "left_semi").select("state", "region_code", "path") \
-        .write.mode("overwrite").parquet(os.path.join(root, "outputs_to_delete"))
+        .write.parquet(os.path.join(root, "outputs_to_delete"))
     sinks.write_key_list(sinks.key_lists(written), os.path.join(root, "lists"))
     return written
 
@@ -179,7 +180,7 @@ def run_extraction(spark: SparkSession, tables_dir: str, out_root: str, ledger_p
     that stops loses one batch at most. Every batch reads the observations again.
     A county without any observed cell has an empty series and counts as written.
     Requests without a boundary are written to ``unmatched``, and granules that
-    cannot be used to ``quarantine``.
+    cannot be used to ``quarantine``, in a new folder of this run under ``reports``.
     """
     _, features = pending_features(spark, tables_dir)
     committed = read_if_exists(spark, ledger_path)
@@ -193,8 +194,9 @@ def run_extraction(spark: SparkSession, tables_dir: str, out_root: str, ledger_p
         "quarantine": failed_granules(_t(spark, tables_dir, "granules")).select(
             F.lit("granule").alias("kind"), F.col("path").alias("key"), "error"),
     }
+    reports_root = os.path.join(out_root, "reports", os.path.basename(scratch_path(spark, "run")))
     for name, rows in reports.items():
-        rows.write.mode("overwrite").parquet(os.path.join(out_root, name))
+        rows.write.parquet(os.path.join(reports_root, name))
 
     for batch in range(batches):
         mine = features.where(F.pmod(F.crc32("region_code"), F.lit(batches)) == batch)
@@ -203,7 +205,7 @@ def run_extraction(spark: SparkSession, tables_dir: str, out_root: str, ledger_p
     # Codes keep their leading zeros: the folder values are read as text.
     series = sinks.read_by_region(spark, os.path.join(out_root, "series"), SERIES_SCHEMA)
     return {"series": series, "ledger": ledger,
-            **{name: spark.read.parquet(os.path.join(out_root, name)) for name in reports}}
+            **{name: spark.read.parquet(os.path.join(reports_root, name)) for name in reports}}
 
 
 def commit_progress(spark: SparkSession, tables_dir: str) -> DataFrame:

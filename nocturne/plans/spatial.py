@@ -75,19 +75,18 @@ def urban_series(spark: SparkSession, tables_dir: str, out_root: str | None = No
 
     The urban cell set is small next to the observations and keyed by cell, so
     the semi join runs on the observations' cell partitioning. The cell series
-    is committed once under ``out_root`` (a new folder under the shared
-    checkpoint folder by default); from that table each county's urban cells
-    are filed under ``by_region/state=../region_code=..``, skipping counties
-    filed by an earlier run. Returns the committed cell series.
+    is committed once to the shared checkpoint folder; from that table each county's
+    urban cells are filed under ``by_region/state=../region_code=..`` in ``out_root``
+    (a new folder there by default), skipping counties filed by an earlier run. Returns the committed cell series.
     """
     obs = read_obs(spark, tables_dir)
     urban = geo.cells_in_mask(distinct_cells(obs), read_table(spark, tables_dir, "builtup").select("geom"))
     series = masked_series(obs, keep=())
     kept = series.join(urban, ["gx", "gy"], "left_semi")
     root = out_root or scratch_path(spark, "urban")
-    cells_path = os.path.join(root, "cells")
+    cells_path = scratch_path(spark, "urban_cells")
     kept.select(cell_id("gx", "gy").alias("xy_id"), "gx", "gy", "date", "value") \
-        .write.mode("overwrite").parquet(cells_path)
+        .write.parquet(cells_path)
     stored = spark.read.parquet(cells_path)
     polygons = _polygons(spark, tables_dir)
     members = geo.clip_to_regions(stored.select("gx", "gy").distinct(), polygons)

@@ -66,5 +66,5 @@ def read_observation_table(spark: SparkSession, table_dir: str) -> DataFrame:
 def compact(spark: SparkSession, table_dir: str, snapshot_dir: str) -> DataFrame:
     """Fold all batch folders into one snapshot, partitioned by cell for later joins."""
     table = read_observation_table(spark, table_dir)
-    table.write.mode("overwrite").parquet(snapshot_dir)
+    table.write.parquet(snapshot_dir)
     return spark.read.parquet(snapshot_dir)
