@@ -4,6 +4,9 @@ Fixed cut-offs misjudge languages and sources that differ from the average. Here
 language and source gets its own: a quantile sketch per group and measure shows
 where the bulk of its texts lie, and texts far outside it are rejected. Sketches of
 parts merge, so each task sends one per group and not its rows.
+
+A group with much junk would find junk normal. So copies of a text count once, and
+no group's threshold is above the one that is usual among the sources of its language.
 """
 
 from __future__ import annotations
@@ -26,9 +29,12 @@ MAX_REPEAT_PERCENT = 50
 # alike would reject a text for a single symbol.
 SHARES = {"symbol_share": 0.05, "capital_share": 0.3, "line_repeat_share": 0.5, "repeat_share": 0.3}
 SPREAD = 6.0
-# Groups with fewer texts are judged by the thresholds of their whole language.
+# Groups with fewer texts are judged by the usual thresholds of their language.
 MIN_GROUP = 200
 ACCURACY = 1000
+# The sources of a language are dealt into so many panels to find its usual thresholds.
+# Small sources share a panel, and the largest source fills only one.
+PANELS = 64
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capital_words", "n_lines")
 
@@ -53,17 +59,17 @@ def count_text(text: str | None) -> tuple[int, ...]:
 
 def text_counts(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
                 source: str = "source") -> DataFrame:
-    """``id``, ``lang``, ``source`` and the numbers of ``_COUNTS`` for every row."""
+    """``id``, ``lang``, ``source``, ``text_hash`` and the numbers of ``_COUNTS`` for every row."""
     rows = docs.select(F.col(key).alias("id"), F.col(lang).alias("lang"), F.col(source).alias("source"),
-                       F.col(text).alias("text"))
+                       F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = [count_text(t.as_py()) for t in batch.column(3)]
+            counts = [count_text(t.as_py()) for t in batch.column(4)]
             columns = [pa.array(c, pa.int64()) for c in zip(*counts)] or [pa.array([], pa.int64()) for _ in _COUNTS]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], *columns], ["id", "lang", "source", *_COUNTS])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], *columns], [*batch.schema.names[:4], *_COUNTS])
 
-    kept = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields[:3])
+    kept = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields[:4])
     return rows.mapInArrow(run, kept + "".join(f", {c} long" for c in _COUNTS))
 
 
@@ -71,21 +77,35 @@ def _share(part: str, whole: str) -> Column:
     return F.when(F.col(whole) > 0, F.col(part) / F.col(whole)).otherwise(0.0)
 
 
-def group_thresholds(shares: DataFrame) -> DataFrame:
-    """For each language and source, the value of every share above which a text is rejected."""
+def _limits(texts: DataFrame, *group: str) -> DataFrame:
+    """The number of distinct texts of each group, ``n``, and for every share where far above their bulk begins."""
     sketches = [F.percentile_approx(s, [0.25, 0.75], ACCURACY).alias(s) for s in SHARES]
-    levels = stored(shares.groupingSets([["lang", "source"], ["lang"]], "lang", "source").agg(
-        F.grouping_id().alias("level"), F.count(F.lit(1)).alias("n"), *sketches), "share-quantiles")
+    limits = [(F.col(s)[1] + F.greatest(F.lit(slack), SPREAD * (F.col(s)[1] - F.col(s)[0]))).alias(s)
+              for s, slack in SHARES.items()]
+    distinct = texts.select(*group, "text_hash", *SHARES).distinct()
+    return distinct.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), *sketches).select(*group, "n", *limits)
 
-    def limits(prefix: str) -> list[Column]:
-        return [(F.col(s)[1] + F.greatest(F.lit(slack), SPREAD * (F.col(s)[1] - F.col(s)[0]))).alias(prefix + s)
-                for s, slack in SHARES.items()]
 
-    own = levels.where("level = 0").select("lang", "source", "n", *limits("own_"))
-    wide = levels.where("level = 1").select(F.col("lang").alias("_lang"), *limits("wide_"))
-    return own.join(wide, F.col("lang").eqNullSafe(F.col("_lang"))).select(
+def usual_limits(texts: DataFrame) -> DataFrame:
+    """For each language, the median limit of its panels of sources.
+
+    The median of all languages' panels counts as one panel more, so a language with a
+    single source has more to go by than that source.
+    """
+    panel = F.pmod(F.xxhash64("source"), F.lit(PANELS))
+    panels = stored(_limits(texts.withColumn("panel", panel), "lang", "panel"), "panel-limits")
+    medians = [F.percentile_approx(s, 0.5, ACCURACY).alias(s) for s in SHARES]
+    common = panels.select("lang").distinct().crossJoin(panels.agg(*medians))
+    return panels.select("lang", *SHARES).union(common).groupBy("lang").agg(*medians)
+
+
+def group_thresholds(texts: DataFrame) -> DataFrame:
+    """For each language and source, the value of every share above which a text is rejected."""
+    own = _limits(texts, "lang", "source")
+    usual = usual_limits(texts).withColumnsRenamed({"lang": "_lang"} | {s: f"usual_{s}" for s in SHARES})
+    return own.join(usual, F.col("lang").eqNullSafe(F.col("_lang"))).select(
         "lang", "source",
-        *[F.when(F.col("n") >= MIN_GROUP, F.col(f"own_{s}")).otherwise(F.col(f"wide_{s}")).alias(f"max_{s}")
+        *[F.when(F.col("n") >= MIN_GROUP, F.least(s, f"usual_{s}")).otherwise(F.col(f"usual_{s}")).alias(f"max_{s}")
           for s in SHARES])
 
 
@@ -115,7 +135,7 @@ def judge_quality(docs: DataFrame, key: str = "doc_id", text: str = "text", lang
     above = F.lit(False)
     for s in SHARES:
         above |= F.coalesce(F.col(s) > F.col(f"max_{s}"), F.lit(False))
-    return (shares.join(limits, same, "left").drop("_lang", "_source")
+    return (shares.join(limits, same, "left").drop("_lang", "_source", "text_hash")
             .withColumn("kept", ~F.col("base_failed") & ~above).withColumnRenamed("id", key))
 
 

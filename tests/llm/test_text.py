@@ -84,6 +84,20 @@ def test_quality_rules_reject_what_stands_out(make_docs, odd_texts):
     assert quality_rules.judge_quality(docs).count() == docs.count()
 
 
+def _symbols(seed, words=80):
+    """A made-up junk text; over a third of its characters are symbols."""
+    return _prose(seed, words).replace(" ", "$$$$ ")
+
+
+@pytest.mark.parametrize("copies", [True, False])
+def test_much_junk_does_not_make_junk_normal(make_docs, copies):
+    clean = [(i, _prose(i, 80), "en", "abc"[i % 3]) for i in range(900)]
+    junk = [(1000 + i, _symbols(0 if copies else i), "en", "a") for i in range(200)]
+    lone = [(2000 + i, _symbols(0 if copies else i) if i % 2 else _prose(i, 80), "xx", "a") for i in range(500)]
+    kept = {r.doc_id for r in quality_rules.drop_low_quality(make_docs(clean + junk + lone)).collect()}
+    assert kept == set(range(900)) | set(range(2000, 2500, 2))
+
+
 @pytest.mark.parametrize("url, host, path, rule, verdict", [
     (None, "", "", None, "allow"),
     ("example.org/es/1", "", "", None, "allow"),
