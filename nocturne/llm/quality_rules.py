@@ -29,8 +29,8 @@ MAX_REPEAT_PERCENT = 50
 # alike would reject a text for a single symbol.
 SHARES = {"symbol_share": 0.05, "capital_share": 0.3, "line_repeat_share": 0.5, "repeat_share": 0.3}
 SPREAD = 6.0
-# Groups with fewer texts are judged by the usual thresholds of their language.
-MIN_GROUP = 200
+# With so many texts, a source's own thresholds count as much as the usual ones of its language.
+HALF_WEIGHT = 200
 ACCURACY = 1000
 # The sources of a language are dealt into so many panels to find its usual thresholds.
 # Small sources share a panel, and the largest source fills only one.
@@ -100,12 +100,17 @@ def usual_limits(texts: DataFrame) -> DataFrame:
 
 
 def group_thresholds(texts: DataFrame) -> DataFrame:
-    """For each language and source, the value of every share above which a text is rejected."""
+    """For each language and source, the value of every share above which a text is rejected.
+
+    It is the usual limit of the language, lowered towards a stricter one of the source
+    the more texts the source has.
+    """
     own = _limits(texts, "lang", "source")
+    weight = F.col("n") / (F.col("n") + HALF_WEIGHT)
     usual = usual_limits(texts).withColumnsRenamed({"lang": "_lang"} | {s: f"usual_{s}" for s in SHARES})
     return own.join(usual, F.col("lang").eqNullSafe(F.col("_lang"))).select(
         "lang", "source",
-        *[F.when(F.col("n") >= MIN_GROUP, F.least(s, f"usual_{s}")).otherwise(F.col(f"usual_{s}")).alias(f"max_{s}")
+        *[(F.col(f"usual_{s}") - weight * F.greatest(F.col(f"usual_{s}") - F.col(s), F.lit(0.0))).alias(f"max_{s}")
           for s in SHARES])
 
 

@@ -98,6 +98,21 @@ def test_much_junk_does_not_make_junk_normal(make_docs, copies):
     assert kept == set(range(900)) | set(range(2000, 2500, 2))
 
 
+def test_thresholds_do_not_jump_with_the_size_of_a_source(spark):
+    def limits(n):
+        # Made-up shares: b, c and d vary, "even" has no symbols and "junk" little else.
+        rows = [("en", s, i % 100 / 1000) for s in "bcd" for i in range(300)]
+        rows += [("en", s, share) for s, share in (("even", 0.0), ("junk", 0.6)) for _ in range(n)]
+        texts = spark.createDataFrame([(*r, i, 0.0, 0.0, 0.0) for i, r in enumerate(rows)],
+                                      "lang string, source string, symbol_share double, text_hash long, "
+                                      "capital_share double, line_repeat_share double, repeat_share double")
+        return {r.source: r.max_symbol_share for r in quality_rules.group_thresholds(texts).collect()}
+
+    below, above = limits(199), limits(201)
+    assert below == pytest.approx(above, rel=0.02)
+    assert below["even"] < below["b"] and below["junk"] < 0.6
+
+
 @pytest.mark.parametrize("url, host, path, rule, verdict", [
     (None, "", "", None, "allow"),
     ("example.org/es/1", "", "", None, "allow"),
