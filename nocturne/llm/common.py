@@ -14,6 +14,8 @@ from nocturne.sources.tables import read_table
 # carriage return. bytes.split() without arguments cuts at the same six bytes.
 WORD = r"[^\x20\x09-\x0D]+"
 SPACES = r"[\x20\x09-\x0D]+"
+# The column by which an operator's verdicts find their rows again.
+ROW = "_row"
 
 
 def documents(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
@@ -68,7 +70,11 @@ def running_total(df: DataFrame, value: str, block: Column, order: Sequence[Colu
             .drop("_block", "_of", "_before", *[f"_{k}" for k in keys]))
 
 
-def keep_ids(docs: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The rows of ``docs``, whole and unchanged, whose key is in ``ids``; a null key matches a null."""
-    wanted = ids.select(F.col(key).alias("_kept"))
-    return docs.join(wanted, docs[key].eqNullSafe(wanted["_kept"]), "left_semi")
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` stored with a column ROW that tells all rows apart, also those without an id or with the same one."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "keyed-rows")
+
+
+def keep_rows(keyed: DataFrame, kept: DataFrame) -> DataFrame:
+    """The rows of ``keyed`` whose ROW is in ``kept``, with the columns they had before ``with_row_keys``."""
+    return keyed.join(kept.select(F.col(ROW).alias("_kept")), F.col(ROW) == F.col("_kept"), "left_semi").drop(ROW)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nocturne.llm.common import SPACES, documents, keep_ids, stored
+from nocturne.llm.common import ROW, SPACES, documents, keep_rows, stored, with_row_keys
 
 # A group of copies with more than this share of all rows is sorted in slices.
 # No more than 1 / HOT_SHARE groups can have it, which bounds the broadcast.
@@ -64,8 +64,13 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each group of equal texts, all columns unchanged."""
-    return keep_ids(docs, exact_duplicates(docs).where("kept"))
+    """``docs`` with one row of each group of equal texts, all columns unchanged.
+
+    Among rows that repeat a ``doc_id`` as well, any one stays.
+    """
+    keyed = with_row_keys(docs)
+    marked = exact_duplicates(keyed.withColumn("_key", F.struct("doc_id", ROW)), "_key")
+    return keep_rows(keyed, marked.where("kept").select(F.col("_key")[ROW].alias(ROW)))
 
 
 def exact_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:

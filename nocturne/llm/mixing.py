@@ -9,10 +9,10 @@ the budget is used up.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nocturne.llm.common import WORD, documents, running_total, stored
+from nocturne.llm.common import ROW, WORD, documents, running_total, stored, with_row_keys
 
 MAX_REPEATS = 3
 WEIGHTS = (1, 2, 3)
@@ -47,25 +47,18 @@ def source_targets(sizes: DataFrame) -> DataFrame:
         F.sum("source_size").over(everything).alias("budget"))
 
 
-def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
-    """How often the mix takes each document.
-
-    Returns ``key``, ``size`` (words), ``source_size``, ``target`` (of its source),
-    ``copies`` (0 to MAX_REPEATS) and ``taken`` (words, repeats counted). A null
-    text has size 0, documents without a source form a source, and documents
-    without words are taken once. Rows that repeat a key and size within a source
-    are reported as one row with their copies added up. The order depends on the keys
-    alone, so reruns agree. Other columns are ignored; an empty table gives an
-    empty result.
-    """
-    sizes = docs.select(F.col(key).alias("id"), F.col(source).alias("source"),
+def _row_copies(docs: DataFrame, row: Column, key: str, text: str, source: str) -> DataFrame:
+    """``mix_sources`` with the key named ``id``, and ``row`` as the column ROW."""
+    # Without a key the text gives the turn, or all such documents would stand in one place.
+    turn = F.when(F.col(key).isNull(), F.xxhash64(text, F.lit(SEED))).otherwise(F.xxhash64(key, F.lit(SEED)))
+    sizes = docs.select(F.col(key).alias("id"), F.col(source).alias("source"), turn.alias("turn"), row.alias(ROW),
                         F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
     sizes = stored(sizes, "document-sizes")
     targets = stored(source_targets(sizes), "source-targets")
 
-    shuffled = sizes.withColumn("turn", F.xxhash64("id", F.lit(SEED)))
     # The top 12 bits of the hash: 4,096 blocks of like size in every source.
-    queued = running_total(shuffled, "size", F.shiftright("turn", 52), [F.col("turn"), F.col("id")], ["source"], "sent")
+    place = [F.col("turn"), F.col("id"), F.col("size"), F.col(ROW)]
+    queued = running_total(sizes, "size", F.shiftright("turn", 52), place, ["source"], "sent")
     own = targets.withColumnRenamed("source", "_source")
     queued = queued.join(own, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
 
@@ -76,20 +69,34 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source
     copies = copies.withColumn("finish", F.when(F.col("target") > 0, time).otherwise(F.lit(0.0)))
     # finish / (1 + finish) keeps the order and maps all times into 0 to 1.
     block = F.floor(F.col("finish") / (F.col("finish") + 1) * BLOCKS)
-    line = running_total(copies, "size", block, [F.col("finish"), F.col("turn"), F.col("id"), F.col("pass")])
+    line = running_total(copies, "size", block, [F.col("finish"), *place, F.col("pass")])
     # The copy at the cut goes in if at least half of it fits.
     line = line.withColumn("in", (F.col("running") - F.col("size") / 2 <= F.col("budget")).cast("long"))
-    return (line.groupBy("id", "source", "size", "source_size", "target").agg(F.sum("in").alias("copies"))
-            .select(F.col("id").alias(key), "size", "source_size", "target", "copies",
+    return (line.groupBy(ROW, "id", "size", "source_size", "target").agg(F.sum("in").alias("copies"))
+            .select(ROW, "id", "size", "source_size", "target", "copies",
                     (F.col("copies") * F.col("size")).alias("taken")))
 
 
+def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
+    """How often the mix takes each document.
+
+    Returns one row per input row: ``key``, ``size`` (words), ``source_size``, ``target``
+    (of its source), ``copies`` (0 to MAX_REPEATS) and ``taken`` (words, repeats counted).
+    A null text has size 0, documents without a source form a source, and documents
+    without words are taken once. The order depends on the keys, and on the texts of
+    rows without one, so reruns agree; only rows alike in key and size may change
+    places. Other columns are ignored; an empty table gives an empty result.
+    """
+    return _row_copies(docs, F.monotonically_increasing_id(), key, text, source).drop(ROW).withColumnRenamed("id", key)
+
+
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """``docs`` as the mix takes them: each row as often as its copies say, columns unchanged."""
-    mix = mix_sources(docs).where("copies > 0").select(F.col("doc_id").alias("_id"), "copies")
-    taken = docs.join(mix, docs["doc_id"].eqNullSafe(mix["_id"]))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(
-        *[docs[c] for c in docs.columns])
+    keyed = with_row_keys(docs)
+    mix = _row_copies(keyed, F.col(ROW), "doc_id", "text", "source").where("copies > 0")
+    mix = mix.select(F.col(ROW).alias("_taken"), F.col("copies").alias("_copies"))
+    taken = keyed.join(mix, F.col(ROW) == F.col("_taken"))
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(*docs.columns)
 
 
 def source_mix_report(spark: SparkSession, tables_dir: str) -> DataFrame:

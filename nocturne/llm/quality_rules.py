@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nocturne.llm.common import documents, keep_ids, stored
+from nocturne.llm.common import ROW, documents, keep_rows, stored, with_row_keys
 
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
@@ -146,7 +146,8 @@ def judge_quality(docs: DataFrame, key: str = "doc_id", text: str = "text", lang
 
 def drop_low_quality(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass the rules, columns unchanged."""
-    return keep_ids(docs, judge_quality(docs).where("kept"))
+    keyed = with_row_keys(docs)
+    return keep_rows(keyed, judge_quality(keyed, ROW).where("kept"))
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nocturne.llm.common import documents, keep_ids, stored
+from nocturne.llm.common import ROW, documents, keep_rows, stored, with_row_keys
 from nocturne.llm.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -61,8 +61,7 @@ def simhash(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: i
             prints = np.fromiter((fingerprint(t.as_py(), shingle) for t in batch.column(1)), np.uint64, len(batch))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], [key, "fingerprint"])
 
-    schema = rows.select(key, F.lit(0).cast("long").alias("fingerprint")).schema
-    return rows.mapInArrow(run, schema)
+    return rows.mapInArrow(run, f"`{key}` {rows.schema[key].dataType.simpleString()}, fingerprint long")
 
 
 def tree_groups(prints: np.ndarray, radius: int) -> np.ndarray:
@@ -173,8 +172,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with the smallest ``doc_id`` of each near-duplicate group, columns unchanged."""
-    return keep_ids(docs, near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    """``docs`` with one row of each near-duplicate group, columns unchanged.
+
+    It is the one with the smallest ``doc_id``; a row without one stays only if the whole group has none.
+    """
+    keyed = with_row_keys(docs)
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW)
+    found = near_duplicates(keyed.withColumn("_key", order), "_key").where("_key = component_id")
+    return keep_rows(keyed, found.select(F.col("_key")[ROW].alias(ROW)))
 
 
 def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 import xxhash
 
 from nocturne.llm import exact_dedup, repeats, simhash
@@ -47,6 +48,16 @@ def test_exact_dedup_splits_a_hot_group_and_keeps_columns(make_docs):
     assert sorted(r.doc_id for r in got.collect()) == [0, 300]
 
 
+@pytest.mark.parametrize("drop", [exact_dedup.drop_exact_duplicates, simhash.drop_near_duplicates])
+def test_one_row_of_a_group_stays_with_missing_and_repeated_ids(make_docs, drop):
+    texts = ["first of all the texts", "the second is another one", "and a third with other words"]
+    ids = [[5, 5, 5], [None, None], [9, 9, 8, 8]]
+    docs = make_docs([(i, t, "en", "a") for t, own in zip(texts, ids, strict=True) for i in own])
+    got = drop(docs)
+    assert got.columns == docs.columns
+    assert sorted((r.text, r.doc_id) for r in got.collect()) == sorted(zip(texts, [5, None, 8], strict=True))
+
+
 def _fingerprint(text):
     text = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
     words = re.findall(r"[^\x20\x09-\x0D]+", text)

@@ -47,6 +47,14 @@ def test_mixed_documents_repeat_whole_rows(make_docs):
     assert {r.doc_id: r["count"] for r in mixed.groupBy("doc_id").count().collect()} == want
 
 
+def test_rows_with_missing_or_repeated_ids_are_mixed_one_by_one(make_docs):
+    docs = make_docs([(i if i > 30 else None if i % 2 else 7, _prose(i, 9), "en", "a") for i in range(60)])
+    mixed = mixing.mixed_documents(docs)
+    assert mixing.mix_sources(docs).count() == 60
+    # A single source is taken whole, each text once.
+    assert sorted(r.text for r in mixed.collect()) == sorted(_prose(i, 9) for i in range(60))
+
+
 def test_pieces_equal_the_library(make_docs, odd_texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL)
     library = sentencepiece.SentencePieceProcessor(model_file=path)
@@ -84,6 +92,12 @@ def test_quality_rules_reject_what_stands_out(make_docs, odd_texts):
     assert quality_rules.judge_quality(docs).count() == docs.count()
 
 
+def test_quality_is_judged_by_row_and_not_by_id(make_docs):
+    docs = make_docs([(None, _prose(1, 80), "en", "a"), (None, "short", "en", "a"),
+                      (1, _prose(2, 80), "en", "a"), (1, "brief", "en", "a")])
+    assert {r.text for r in quality_rules.drop_low_quality(docs).collect()} == {_prose(1, 80), _prose(2, 80)}
+
+
 def _symbols(seed, words=80):
     """A made-up junk text; over a third of its characters are symbols."""
     return _prose(seed, words).replace(" ", "$$$$ ")
