@@ -1,9 +1,11 @@
 """Exact deduplication by sorting the contents.
 
 Texts count as equal when they are identical after white space is removed.
-Sampled splitters deal the normalised texts over range partitions, each task
-sorts its range (spilling to disk when it must), and neighbours are compared in
-full. Only built-in DataFrame functions are used.
+Sampled splitters deal the normalised texts over range partitions, and each task
+sorts its range, spilling to disk when it must. Equal texts then stand side by side: a group
+begins where a text differs from its neighbour, compared in full, and its first row
+stays. Large groups are sorted in slices, which a small table joins up again.
+Only built-in DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nocturne.llm.common import ROW, SPACES, documents, keep_rows, stored, with_row_keys
+from nocturne.llm.common import ROW, SPACES, documents, fields, keep_rows, stored, with_row_keys
 
 # A group of copies with more than this share of all rows is sorted in slices.
 # No more than 1 / HOT_SHARE groups can have it, which bounds the broadcast.
@@ -38,39 +40,43 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     ``docs`` are ignored; an empty table gives an empty result.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
-    rows = docs.select(F.col(key).alias("id"), F.regexp_replace(whole, SPACES, "").alias("norm"),
-                       F.length(whole).alias("points"))
+    rows = docs.select(F.regexp_replace(whole, SPACES, "").alias("norm"), F.struct(
+        (-F.length(whole)).alias("fewer"), F.col(key).alias("id"), F.monotonically_increasing_id().alias("row")).alias("rank"))
     hot = F.broadcast(stored(_slices(rows), "hot-texts"))
-    rows = rows.withColumn("digest", F.sha2("norm", 256)).withColumn("head", F.left("norm", F.lit(HEAD)))
-    rows = (rows.join(hot, F.xxhash64("norm") == F.col("hot"), "left")
-            .withColumn("slice", F.coalesce(F.pmod(F.xxhash64("id"), F.col("slices")), F.lit(0))))
-
-    # Equal texts have equal heads and digests, so this order is an order of the
-    # contents in which equals are adjacent; the splitters stay short.
-    place = ["head", "digest", "slice"]
-    before = F.lag("norm").over(Window.partitionBy(*place).orderBy("norm", "id"))
-    clash = F.raise_error(F.lit("different texts share a SHA-256 digest"))
-    compared = (rows.repartitionByRange(*place)
-                .withColumn("differs", before != F.col("norm"))
-                .select("id", "points", "digest", F.when(F.col("differs"), clash.cast("int")).alias("clash")))
-    compared = stored(compared, "compared-texts")
-
-    first = F.min(F.struct((-F.col("points")).alias("fewer"), F.col("id").alias("id")))
-    groups = compared.groupBy("digest").agg(first.alias("first"), F.count(F.lit(1)).alias("group_size"))
-    keep = F.col("first.id")
-    return compared.join(groups, "digest").select(
-        F.col("id").alias(key), keep.alias("keep_id"), "group_size",
-        F.col("id").eqNullSafe(keep).alias("kept"), F.col("digest").alias("text_sha256"))
-
-
-def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
+    rows = rows.join(hot, F.xxhash64("norm") == F.col("hot"), "left")
+
+    # The splitters are short: the head of a text, then a hash that spreads texts with the same
+    # head and the slices of a large group. Neither decides whether texts are equal.
+    part = F.coalesce(F.pmod(F.xxhash64("rank.id", "rank.row"), F.col("slices")), F.lit(0))
+    rows = rows.withColumns({"head": F.left("norm", F.lit(HEAD)), "spread": F.xxhash64("norm", part)})
+    equal = Window.partitionBy("head", "spread", "norm").orderBy("rank")
+    first = F.first("rank").over(equal)
+    begins = F.col("hot").isNotNull() & (F.row_number().over(equal) == 1)
+    # The first row of each slice takes the text along, to find the other slices of its group.
+    placed = stored(rows.repartitionByRange("head", "spread").select(
+        F.col("rank.id").alias("id"), first.alias("first"), F.when(begins, F.col("norm")).alias("slice"),
+        F.sha2("norm", 256).alias("text_sha256")), "sorted-texts")
+
+    runs = placed.groupBy("first").agg(F.count(F.lit(1)).alias("group_size"), F.max("slice").alias("slice"))
+    runs = stored(runs.select(F.col("first.row").alias("run"), F.col("first").alias("keep"), "group_size", "slice"), "runs")
+    whole_group = Window.partitionBy("slice")
+    joined = runs.where("slice is not null").select(
+        "run", F.min("keep").over(whole_group).alias("keep"), F.sum("group_size").over(whole_group).alias("group_size"))
+    groups = runs.where("slice is null").select("run", "keep", "group_size").union(joined)
+    keep = F.col("keep.id")
+    return placed.join(groups, F.col("first.row") == F.col("run")).select(
+        F.col("id").alias(key), keep.alias("keep_id"), "group_size", F.col("id").eqNullSafe(keep).alias("kept"), "text_sha256")
+
+
+def drop_exact_duplicates(docs: DataFrame, from_files: bool = False) -> DataFrame:
     """``docs`` with one row of each group of equal texts, all columns unchanged.
 
-    Among rows that repeat a ``doc_id`` as well, any one stays.
+    Among rows that repeat a ``doc_id`` as well, any one stays. ``from_files`` is as in ``with_row_keys``.
     """
-    keyed = with_row_keys(docs)
-    marked = exact_duplicates(keyed.withColumn("_key", F.struct("doc_id", ROW)), "_key")
-    return keep_rows(keyed, marked.where("kept").select(F.col("_key")[ROW].alias(ROW)))
+    keyed = with_row_keys(docs, from_files)
+    rows = fields(keyed, "doc_id", "text").withColumn("key", F.struct("doc_id", ROW))
+    marked = exact_duplicates(rows, "key")
+    return keep_rows(keyed, marked.where("kept").select(F.col("key")[ROW].alias(ROW)))
 
 
 def exact_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:

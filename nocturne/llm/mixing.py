@@ -4,20 +4,22 @@ Every document waits in the queue of its source, in a random but repeatable
 order. A copy's virtual finish time is the number of words its source has sent
 once the copy is through, divided by the source's target. Sorting all copies by
 that time serves the sources in proportion to their targets; the mix is cut where
-the budget is used up.
+the budget is used up. A copy counts as finished once half of it is through: the last one
+that a source gives then misses its target by half a document at most, not by a whole one.
 """
 
 from __future__ import annotations
 
+from math import isqrt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nocturne.llm.common import ROW, WORD, documents, running_total, stored, with_row_keys
+from nocturne.llm.common import ROW, WORD, documents, fields, running_total, stored, with_row_keys
 
 MAX_REPEATS = 3
 WEIGHTS = (1, 2, 3)
 SEED = 17
-BLOCKS = 4096
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
@@ -55,22 +57,25 @@ def _row_copies(docs: DataFrame, row: Column, key: str, text: str, source: str)
                         F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
     sizes = stored(sizes, "document-sizes")
     targets = stored(source_targets(sizes), "source-targets")
+    # Neither the blocks of the running sums nor the rows of a block become too many for one task.
+    blocks = isqrt(sizes.count()) + 1
 
-    # The top 12 bits of the hash: 4,096 blocks of like size in every source.
+    # Turns are spread evenly over all longs, so equal stretches of them make blocks of like size in every source.
     place = [F.col("turn"), F.col("id"), F.col("size"), F.col(ROW)]
-    queued = running_total(sizes, "size", F.shiftright("turn", 52), place, ["source"], "sent")
+    queued = running_total(sizes, "size", F.floor(F.col("turn") / 2.0 ** 64 * blocks), place, ["source"], "sent")
     own = targets.withColumnRenamed("source", "_source")
     queued = queued.join(own, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
 
     passes = F.least(F.ceil(F.col("target") / F.col("source_size")) + 1, F.lit(MAX_REPEATS))
     passes = F.when(F.col("size") > 0, passes).otherwise(1).cast("int")
     copies = queued.withColumn("pass", F.explode(F.sequence(F.lit(0), passes - 1)))
-    time = (F.col("pass") * F.col("source_size") + F.col("sent")) / F.col("target")
-    copies = copies.withColumn("finish", F.when(F.col("target") > 0, time).otherwise(F.lit(0.0)))
+    time = (F.col("pass") * F.col("source_size") + F.col("sent") - F.col("size") / 2) / F.col("target")
+    # Documents without words take no room; their turns spread them over the first half.
+    early = F.col("turn") / 2.0 ** 65 + 0.25
+    copies = copies.withColumn("finish", F.when(F.col("size") > 0, time).otherwise(early))
     # finish / (1 + finish) keeps the order and maps all times into 0 to 1.
-    block = F.floor(F.col("finish") / (F.col("finish") + 1) * BLOCKS)
+    block = F.floor(F.col("finish") / (F.col("finish") + 1) * blocks)
     line = running_total(copies, "size", block, [F.col("finish"), *place, F.col("pass")])
-    # The copy at the cut goes in if at least half of it fits.
     line = line.withColumn("in", (F.col("running") - F.col("size") / 2 <= F.col("budget")).cast("long"))
     return (line.groupBy(ROW, "id", "size", "source_size", "target").agg(F.sum("in").alias("copies"))
             .select(ROW, "id", "size", "source_size", "target", "copies",
@@ -90,13 +95,15 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source
     return _row_copies(docs, F.monotonically_increasing_id(), key, text, source).drop(ROW).withColumnRenamed("id", key)
 
 
-def mixed_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` as the mix takes them: each row as often as its copies say, columns unchanged."""
-    keyed = with_row_keys(docs)
-    mix = _row_copies(keyed, F.col(ROW), "doc_id", "text", "source").where("copies > 0")
-    mix = mix.select(F.col(ROW).alias("_taken"), F.col("copies").alias("_copies"))
-    taken = keyed.join(mix, F.col(ROW) == F.col("_taken"))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(*docs.columns)
+def mixed_documents(docs: DataFrame, from_files: bool = False) -> DataFrame:
+    """``docs`` as the mix takes them: each row as often as its copies say, columns unchanged.
+
+    ``from_files`` is as in ``with_row_keys``.
+    """
+    keyed = with_row_keys(docs, from_files)
+    mix = _row_copies(fields(keyed, "doc_id", "text", "source"), F.col(ROW), "doc_id", "text", "source")
+    each = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
+    return keyed.join(mix.where("copies > 0").select(ROW, "copies"), ROW).select("doc", each).select("doc.*")
 
 
 def source_mix_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 A text starts as single characters. An agenda holds every adjacent pair that forms a
 piece; the pair with the best score, then the leftmost, is merged next, until
-none is left. Stretches between which the vocabulary has no piece are encoded apart and
+none is left. The agenda of a short stretch is a plain list, that of a long one a heap.
+Stretches between which the vocabulary has no piece are encoded apart and
 remembered, and every stretch that a process meets for the first time is checked
 against the sentencepiece library.
 """
@@ -30,9 +31,13 @@ SPACE = "▁"
 # Otherwise only the space sign, which begins a piece, separates stretches.
 FINE = regex.compile(rf"{SPACE}*\p{{L}}+|{SPACE}*[^\p{{L}}{SPACE}]+|{SPACE}+")
 COARSE = regex.compile(rf"{SPACE}*[^{SPACE}]+|{SPACE}+")
-# Stretches remembered per process, and the longest that are.
-MEMORY = 400_000
+# When a process remembers so many stretches, those it does not meet again before the next
+# time are forgotten. Long ones are not remembered.
+MEMORY = 250_000
 LONGEST = 64
+# Up to so many characters a list is searched faster than a heap is kept.
+SHORT = 40
+NEVER = float("inf")
 TOGETHER = 500
 
 
@@ -49,17 +54,47 @@ class PieceEncoder:
         if any(map(self.library.is_unused, ids)):
             raise ValueError("vocabularies with unused pieces are not supported")
         special = {i for i in ids if self.library.is_control(i) or self.library.is_unknown(i) or self.library.is_byte(i)}
-        self.pieces = {self.library.id_to_piece(i): (-self.library.get_score(i), i) for i in ids if i not in special}
+        self.pieces = {self.library.id_to_piece(i): i for i in ids if i not in special}
+        self.costs = {piece: -self.library.get_score(i) for piece, i in self.pieces.items()}
         self.bytes = [self.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         cores = [p.lstrip(SPACE) for p in self.pieces]
         if any(SPACE in core for core in cores):
             raise ValueError("a space sign inside a piece is not supported")
         self.stretches = FINE if all(FINE.fullmatch(core) for core in cores if core) else COARSE
         self.known: dict[str, tuple[int, ...]] = {}
+        self.older: dict[str, tuple[int, ...]] = {}
 
     def merge(self, stretch: str) -> tuple[int, ...]:
         """The ids of one stretch, by the agenda."""
-        pieces = self.pieces
+        parts = self._merge_short(stretch) if len(stretch) <= SHORT else self._merge_long(stretch)
+        try:
+            return tuple([self.pieces[part] for part in parts])
+        except KeyError:
+            ids: list[int] = []
+            for part in parts:
+                ids.extend([self.pieces[part]] if part in self.pieces else [self.bytes[b] for b in part.encode("utf-8")])
+            return tuple(ids)
+
+    def _merge_short(self, stretch: str) -> list[str]:
+        cost = self.costs.get
+        parts = list(stretch)
+        agenda = [cost(stretch[i:i + 2], NEVER) for i in range(len(stretch) - 1)]
+        while agenda:
+            best = min(agenda)
+            if best == NEVER:
+                break
+            i = agenda.index(best)
+            del agenda[i]
+            pair = parts[i] + parts.pop(i + 1)
+            parts[i] = pair
+            if i:
+                agenda[i - 1] = cost(parts[i - 1] + pair, NEVER)
+            if i < len(agenda):
+                agenda[i] = cost(pair + parts[i + 1], NEVER)
+        return parts
+
+    def _merge_long(self, stretch: str) -> list[str]:
+        costs = self.costs
         parts = list(stretch)
         size = len(parts)
         after = list(range(1, size + 1))
@@ -67,8 +102,8 @@ class PieceEncoder:
         agenda = []
         for i in range(size - 1):
             pair = parts[i] + parts[i + 1]
-            if pair in pieces:
-                agenda.append((pieces[pair][0], i, i + 1, pair))
+            if pair in costs:
+                agenda.append((costs[pair], i, i + 1, pair))
         heapify(agenda)
         while agenda:
             _, left, right, pair = heappop(agenda)
@@ -79,19 +114,13 @@ class PieceEncoder:
             if after[left] < size:
                 before[after[left]] = left
                 wider = pair + parts[after[left]]
-                if wider in pieces:
-                    heappush(agenda, (pieces[wider][0], left, after[left], wider))
+                if wider in costs:
+                    heappush(agenda, (costs[wider], left, after[left], wider))
             if before[left] >= 0:
                 wider = parts[before[left]] + pair
-                if wider in pieces:
-                    heappush(agenda, (pieces[wider][0], before[left], left, wider))
-        ids: list[int] = []
-        for part in parts:
-            if part in pieces:
-                ids.append(pieces[part][1])
-            elif part:
-                ids.extend(self.bytes[b] for b in part.encode("utf-8"))
-        return tuple(ids)
+                if wider in costs:
+                    heappush(agenda, (costs[wider], before[left], left, wider))
+        return [part for part in parts if part]
 
     def learn(self, stretches: set[str]) -> None:
         """Encode new stretches and compare each with the library."""
@@ -107,10 +136,13 @@ class PieceEncoder:
         end = self.library.eos_id()
         for first in range(0, len(texts), TOGETHER):
             if len(self.known) > MEMORY:
-                self.known.clear()
+                self.known, self.older = {}, self.known
             cut = [self.stretches.findall((SPACE + t).replace(" ", SPACE)) if t else []
                    for t in texts[first:first + TOGETHER]]
             new = set(chain.from_iterable(cut)).difference(self.known)
+            again = self.older.keys() & new
+            self.known.update((stretch, self.older[stretch]) for stretch in again)
+            new -= again
             self.learn(new)
             for stretches in cut:
                 ids = list(chain.from_iterable(map(self.known.__getitem__, stretches)))

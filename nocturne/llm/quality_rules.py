@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nocturne.llm.common import ROW, documents, keep_rows, stored, with_row_keys
+from nocturne.llm.common import ROW, documents, fields, keep_rows, stored, with_row_keys
 
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
@@ -144,10 +144,10 @@ def judge_quality(docs: DataFrame, key: str = "doc_id", text: str = "text", lang
             .withColumn("kept", ~F.col("base_failed") & ~above).withColumnRenamed("id", key))
 
 
-def drop_low_quality(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that pass the rules, columns unchanged."""
-    keyed = with_row_keys(docs)
-    return keep_rows(keyed, judge_quality(keyed, ROW).where("kept"))
+def drop_low_quality(docs: DataFrame, from_files: bool = False) -> DataFrame:
+    """The rows of ``docs`` that pass the rules, columns unchanged; ``from_files`` as in ``with_row_keys``."""
+    keyed = with_row_keys(docs, from_files)
+    return keep_rows(keyed, judge_quality(fields(keyed, "text", "lang", "source"), ROW).where("kept"))
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:

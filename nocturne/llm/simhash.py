@@ -19,16 +19,18 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nocturne.llm.common import ROW, documents, keep_rows, stored, with_row_keys
+from nocturne.llm.common import ROW, documents, fields, keep_rows, stored, with_row_keys
 from nocturne.llm.components import connected_components
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 SEED = 42
 BITS = 64
+WIDE, NARROW = 2, 5
+FULL = 1_000
 
 
 def fingerprint(text: str | None, shingle: int = SHINGLE_WORDS) -> int:
@@ -93,10 +95,19 @@ def tree_groups(prints: np.ndarray, radius: int) -> np.ndarray:
     return label
 
 
-def _bands(radius: int) -> list[tuple[int, int]]:
-    """``radius + 2`` bands of bits, as (lowest bit, width)."""
-    cuts = [BITS * i // (radius + 2) for i in range(radius + 3)]
-    return [(a, b - a) for a, b in zip(cuts, cuts[1:])]
+def _shard_keys(radius: int, agreeing: int) -> Column:
+    """The shards of a fingerprint.
+
+    Cut into ``radius + agreeing`` bands of bits, two fingerprints that differ in at most ``radius``
+    bits agree on ``agreeing`` bands at least. Every choice of so many bands makes one shard of those that agree
+    on them.
+    """
+    count = radius + agreeing
+    cuts = [BITS * i // count for i in range(count + 1)]
+    bands = [(1 << b) - (1 << a) for a, b in zip(cuts, cuts[1:])]
+    masks = [int(np.uint64(sum(chosen)).view(np.int64)) for chosen in combinations(bands, agreeing)]
+    return F.array(*[F.xxhash64(F.lit(agreeing), F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(mask)))
+                     for i, mask in enumerate(masks)])
 
 
 def _whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -119,15 +130,10 @@ def _whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarra
 def near_links(prints: DataFrame, radius: int = MAX_BITS) -> DataFrame:
     """Links ``a``, ``b`` that connect all distinct fingerprints within ``radius`` bits.
 
-    Two fingerprints that differ in ``radius`` bits agree on at least two of
-    ``radius + 2`` bands, so every pair of bands makes one shard of those that agree
-    on both.
+    Shards of fingerprints that agree on WIDE bands suffice for ordinary texts. Many variants of one text can fill a
+    shard, though, and a tree of near neighbours has little to skip. The fingerprints of shards
+    above FULL are therefore dealt again, to many more shards, whose members agree on NARROW bands.
     """
-    shards = []
-    bands = _bands(radius)
-    for i, (one, two) in enumerate(combinations(bands, 2)):
-        parts = [F.shiftrightunsigned("fingerprint", at).bitwiseAND(F.lit((1 << width) - 1)) for at, width in (one, two)]
-        shards.append(F.lit(i << 56).bitwiseOR(F.shiftleft(parts[0], two[1])).bitwiseOR(parts[1]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, own in _whole_shards(batches):
@@ -144,7 +150,13 @@ def near_links(prints: DataFrame, radius: int = MAX_BITS) -> DataFrame:
                 a, b = (np.concatenate(c) for c in zip(*pairs))
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
-    return (prints.select(F.explode(F.array(*shards)).alias("shard"), "fingerprint")
+    def deal(part: DataFrame, agreeing: int) -> DataFrame:
+        return part.select(F.explode(_shard_keys(radius, agreeing)).alias("shard"), "fingerprint")
+
+    dealt = deal(prints, WIDE)
+    full = stored(dealt.groupBy("shard").count().where(F.col("count") > FULL).select("shard"), "full-shards")
+    again = stored(dealt.join(full, "shard", "left_semi").select("fingerprint").distinct(), "crowded-fingerprints")
+    return (dealt.join(full, "shard", "left_anti").union(deal(again, NARROW))
             .repartition("shard").sortWithinPartitions("shard", "fingerprint")
             .mapInArrow(run, "a long, b long").distinct())
 
@@ -171,15 +183,16 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
         key, F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, from_files: bool = False) -> DataFrame:
     """``docs`` with one row of each near-duplicate group, columns unchanged.
 
     It is the one with the smallest ``doc_id``; a row without one stays only if the whole group has none.
+    ``from_files`` is as in ``with_row_keys``.
     """
-    keyed = with_row_keys(docs)
+    keyed = with_row_keys(docs, from_files)
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW)
-    found = near_duplicates(keyed.withColumn("_key", order), "_key").where("_key = component_id")
-    return keep_rows(keyed, found.select(F.col("_key")[ROW].alias(ROW)))
+    found = near_duplicates(fields(keyed, "doc_id", "text").withColumn("key", order), "key").where("key = component_id")
+    return keep_rows(keyed, found.select(F.col("key")[ROW].alias(ROW)))
 
 
 def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -41,6 +41,15 @@ def test_exact_duplicates(make_docs, odd_texts):
             assert got[i].text_sha256 == hashlib.sha256(norm.encode()).hexdigest()
 
 
+def test_slices_of_a_hot_group_are_joined_up(make_docs):
+    texts = ["same text"] * 200 + ["same  text"] * 150 + ["same text "] * 3 + ["same texts", None] * 70
+    got = exact_dedup.exact_duplicates(make_docs(texts)).collect()
+    found = {(r.keep_id, r.group_size, r.text_sha256) for r in got}
+    assert found == {(200, 353, hashlib.sha256(b"sametext").hexdigest()), (353, 70, hashlib.sha256(b"sametexts").hexdigest()),
+                     (354, 70, hashlib.sha256(b"").hexdigest())}
+    assert sorted(r.doc_id for r in got if r.kept) == [200, 353, 354]
+
+
 def test_exact_dedup_splits_a_hot_group_and_keeps_columns(make_docs):
     docs = make_docs(["same text"] * 300 + ["other"])
     got = exact_dedup.drop_exact_duplicates(docs)
@@ -82,6 +91,25 @@ def test_near_duplicates(make_docs, odd_texts):
     assert [got[i].component_id for i in range(len(texts))] == group
 
 
+def test_crowded_shards_lose_no_link(spark, monkeypatch):
+    """Many variants of one fingerprint, and others, against all pairs."""
+    monkeypatch.setattr(simhash, "FULL", 20)
+    dice = random.Random(6)
+    centre = dice.getrandbits(64)
+    prints = {centre} | {dice.getrandbits(64) for _ in range(30)}
+    while len(prints) < 400:
+        prints.add(dice.choice([centre, *prints]) ^ sum(1 << b for b in dice.sample(range(64), dice.randint(1, 4))))
+    prints = np.array(sorted(prints), np.uint64)
+    links = simhash.near_links(spark.createDataFrame([(int(p),) for p in prints.view(np.int64)], "fingerprint long"))
+    got = {r.node: r.root for r in connected_components(links).collect()}
+    group = np.arange(len(prints))
+    near = np.bitwise_count(prints[:, None] ^ prints[None, :]) <= 3
+    for _ in range(len(prints)):
+        group = np.array([group[row].min() for row in near])
+    roots = [got.get(int(p), int(p)) for p in prints.view(np.int64)]
+    assert len(set(zip(group.tolist(), roots, strict=True))) == len(set(roots)) == len(set(group.tolist()))
+
+
 def test_tree_groups_match_all_pairs():
     dice = np.random.default_rng(3)
     base = dice.integers(0, 2**63, 8, dtype=np.uint64)

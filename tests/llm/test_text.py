@@ -1,5 +1,6 @@
 """Mixing, tokenising, scoring and filtering against libraries, brute force and held-out labels."""
 
+import hashlib
 import os
 import random
 from collections import defaultdict
@@ -19,24 +20,32 @@ def _prose(seed, words):
 
 
 def test_mix_meets_its_targets(make_docs):
-    sizes = {"a": 400, "b": 40, "c": 200, None: 90}
-    rows = [(i, _prose(i, 5 + i % 11), "en", s) for i, s in enumerate(s for s, n in sizes.items() for _ in range(n))]
-    got = mixing.mix_sources(make_docs(rows)).toPandas().set_index("doc_id")
-    source = {r[0]: r[3] for r in rows}
-    own, taken = defaultdict(int), defaultdict(int)
-    for i, r in got.iterrows():
-        own[source[i]] += r["size"]
-        taken[source[i]] += r["taken"]
-        assert r["taken"] in (0, r["size"], 2 * r["size"], 3 * r["size"])
+    counts = {"a": 400, "b": 40, "c": 200, None: 90}
+    rows = [(i, _prose(i, 5 + i % 11 + 300 * (i % 50 == 7)), "en", s)
+            for i, s in enumerate(s for s, n in counts.items() for _ in range(n))]
+    got = {r.doc_id: r for r in mixing.mix_sources(make_docs(rows)).collect()}
+    own, taken, longest = defaultdict(int), defaultdict(int), defaultdict(int)
+    for i, text, _, source in rows:
+        size = len(text.split())
+        own[source] += size
+        longest[source] = max(longest[source], size)
+        taken[source] += got[i].taken
+        assert got[i].size == size and got[i].taken in (0, size, 2 * size, 3 * size)
     # Weights 1, 2, 3 and again 1 for the null source; b stops at three times its size.
     cap = 3 * own["b"]
     rest = (sum(own.values()) - cap) / (1 + 3 + 1)
     want = {"a": rest, "b": cap, "c": 3 * rest, None: rest}
     assert want["c"] <= 3 * own["c"]
-    for i, r in got.iterrows():
-        assert r["target"] == pytest.approx(want[source[i]])
-    for s in sizes:
-        assert abs(taken[s] - want[s]) <= 2 * 15
+    for i, *_, source in rows:
+        assert (got[i].source_size, got[i].target) == (own[source], pytest.approx(want[source]))
+    for s in counts:
+        assert abs(taken[s] - want[s]) <= 0.6 * longest[s]
+
+
+def test_every_document_without_words_is_taken_once(make_docs):
+    rows = [(i, "one two" if i % 3 else None, "en", "ab"[i % 2]) for i in range(60)]
+    got = mixing.mix_sources(make_docs(rows)).where("size = 0").collect()
+    assert [r.copies for r in got] == [1] * 20
 
 
 def test_mixed_documents_repeat_whole_rows(make_docs):
@@ -171,3 +180,20 @@ def test_empty_tables(make_docs):
     assert pieces.encode_pieces(empty, os.path.join(folder, pieces.MODEL)).count() == 0
     assert token_counts.count_tokens(empty, os.path.join(folder, token_counts.VOCABULARY)).count() == 0
     assert url_filter.filter_urls(empty, url_filter.RULES, "doc_id", "text").count() == 0
+
+
+def test_piece_digests_and_forgotten_stretches_equal_the_library(make_docs, odd_texts, monkeypatch):
+    monkeypatch.setattr(pieces, "MEMORY", 5)
+    monkeypatch.setattr(pieces, "TOGETHER", 3)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL)
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    texts = (odd_texts + ["supercalifragilistic" * 9 + "ly", _prose(1, 40)]) * 3
+    with open(path, "rb") as f:
+        own = pieces.PieceEncoder(f.read())
+    assert list(own.encode(texts)) == library.encode([t or "" for t in texts], add_eos=True)
+    got = {r.doc_id: r for r in pieces.encoded_digests(make_docs(texts), path).collect()}
+    for i, text in enumerate(texts):
+        ids = library.encode(text or "", add_eos=True)
+        assert got[i].n_tokens == len(ids)
+        assert got[i].ids_sha256 == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
+        assert got[i].decoded_sha256 == hashlib.sha256(library.decode(ids).encode()).hexdigest()
