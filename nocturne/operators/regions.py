@@ -100,3 +100,14 @@ def within_windows(regions: DataFrame, windows: DataFrame, axis: Column | Sequen
     per_region = per_region.withColumn("_axis", axis_column(axis))
     kept = F.filter("_axis", lambda d: in_any_window(d, F.col("windows")))
     return per_region.select("region_code", F.explode(kept).alias("date"))
+
+
+def regions_missing_data(failures: DataFrame, region_tiles: DataFrame, windows: DataFrame) -> DataFrame:
+    """Codes of the regions that need a tile-day which could not be read.
+
+    ``failures`` has tile_id and date, ``region_tiles`` pairs codes with the tiles they overlap. A
+    failure outside a region's windows does not concern it.
+    """
+    needed = (failures.select("tile_id", "date").distinct().join(region_tiles, "tile_id")
+              .join(collect_windows(windows), "region_code", "left"))
+    return needed.where(in_any_window(F.col("date"), F.col("windows"))).select("region_code").distinct()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nocturne.functions.codes import CODE_STRIP, normalize_region_code
@@ -15,7 +15,7 @@ from nocturne.operators import spatial as geo
 from nocturne.operators.observations import distinct_cells, masked_series
 from nocturne.plans.series import read_obs
 from nocturne.plans.spatial import multi_tile_regions
-from nocturne.session import scratch_path
+from nocturne.session import remove_scratch, scratch_path
 from nocturne.sinks import tables as sinks
 from nocturne.sinks.common import read_if_exists, read_partitioned
 from nocturne.sources import inputs
@@ -135,6 +135,8 @@ def _windows(spark, tables_dir):
 
 # Rows of cells that one writer of a county's series takes.
 WRITER_BAND = 240
+# Parts in which a run publishes its counties; a stop loses one of them at most.
+BATCHES = 4
 SERIES_SCHEMA = "xy_id string, gx int, gy int, date date, value double, region_code string"
 
 
@@ -145,7 +147,7 @@ def pending_region_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_region_series(spark: SparkSession, tables_dir: str, out_root: str | None = None,
-                          ledger_path: str | None = None, batches: int = 1) -> DataFrame:
+                          ledger_path: str | None = None) -> DataFrame:
     """The county series that ``run_extraction`` has written.
 
     Pass the same ``out_root`` and ``ledger_path`` again to resume a run; without
@@ -153,14 +155,24 @@ def extract_region_series(spark: SparkSession, tables_dir: str, out_root: str |
     """
     root = scratch_path(spark, "extraction")
     run = run_extraction(spark, tables_dir, out_root or os.path.join(root, "out"),
-                         ledger_path or os.path.join(root, "ledger"), batches=batches)
+                         ledger_path or os.path.join(root, "ledger"))
     return run["series"].select("region_code", "xy_id", "gx", "gy", "date", "value")
 
 
-def _write_regions(spark: SparkSession, tables_dir: str, features: DataFrame, out_root: str, with_grids: bool) -> None:
-    """Series, boundaries and cell grids of the counties in ``features``, replacing what they had."""
+def _batch_of(region_code: str, batches: int) -> Column:
+    return F.pmod(F.crc32(region_code), F.lit(batches)).cast("int")
+
+
+def _stage_series(spark: SparkSession, tables_dir: str, features: DataFrame, path: str, batches: int) -> None:
+    """Write the series of all ``features``, one folder per batch of counties. The only read of the observations."""
     series = region_series(read_obs(spark, tables_dir), features, _windows(spark, tables_dir))
     # A county's rows are dealt by bands of cells: large counties get several writers, small ones few files.
+    (series.withColumn("batch", _batch_of("region_code", batches))
+     .repartition("region_code", F.floor(F.col("gy") / WRITER_BAND)).write.partitionBy("batch").parquet(path))
+
+
+def _publish(series: DataFrame, features: DataFrame, out_root: str, with_grids: bool) -> None:
+    """Series, boundaries and cell grids of the counties in ``features``, replacing what they had."""
     dealt = series.repartition("region_code", F.floor(F.col("gy") / WRITER_BAND))
     sinks.replace_by_region(dealt, os.path.join(out_root, "series"))
     sinks.write_geometries(features.select("region_code", "feature_id", "state", "geom"),
@@ -169,18 +181,21 @@ def _write_regions(spark: SparkSession, tables_dir: str, features: DataFrame, ou
         sinks.write_geometries(geo.build_grid(features), os.path.join(out_root, "grids"))
 
 
-def run_extraction(spark: SparkSession, tables_dir: str, out_root: str, ledger_path: str,
-                   with_grids: bool = True, batches: int = 1) -> dict[str, DataFrame]:
+def run_extraction(spark: SparkSession, tables_dir: str, out_root: str, ledger_path: str, with_grids: bool = True,
+                   batches: int = BATCHES, failures: DataFrame | None = None) -> dict[str, DataFrame]:
     """The resumable extraction run.
 
     Pending counties are those requested, with a boundary, and in neither the
-    progress files nor the typed ledger at ``ledger_path``. They are dealt into
-    ``batches``. Each batch writes its counties' series (a folder per county),
-    boundaries and cell grids, and only then enters them in the ledger, so a run
-    that stops loses one batch at most. Every batch reads the observations again.
-    A county without any observed cell has an empty series and counts as written.
-    Requests without a boundary are written to ``unmatched``, and granules that
-    cannot be used to ``quarantine``, in a new folder of this run under ``reports``.
+    progress files nor the typed ledger at ``ledger_path``. The observations are read once, into a staged
+    table. From it the counties are published in ``batches``: each batch writes its counties' series (a
+    folder per county), boundaries and cell grids, and only then enters them in the ledger. A run
+    that stops keeps all batches it has finished.
+
+    ``failures`` are granules that could not be read (tile_id, date), such as the rows with an error from
+    ``decode_granule_files``. Counties that need one of them get what there is, but stay out of the
+    ledger, so that the next run extracts them again. A county without any observed cell has an empty
+    series and counts as written. Requests without a boundary are written to ``unmatched``, and granules
+    that cannot be used to ``quarantine``, in a new folder of this run under ``reports``.
     """
     _, features = pending_features(spark, tables_dir)
     committed = read_if_exists(spark, ledger_path)
@@ -194,14 +209,28 @@ def run_extraction(spark: SparkSession, tables_dir: str, out_root: str, ledger_p
         "quarantine": failed_granules(_t(spark, tables_dir, "granules")).select(
             F.lit("granule").alias("kind"), F.col("path").alias("key"), "error"),
     }
-    reports_root = os.path.join(out_root, "reports", os.path.basename(scratch_path(spark, "run")))
+    run_id = os.path.basename(scratch_path(spark, "run"))
+    reports_root = os.path.join(out_root, "reports", run_id)
     for name, rows in reports.items():
         rows.write.parquet(os.path.join(reports_root, name))
 
+    # Stored before anything is committed: what is pending must not change from batch to batch.
+    todo_path, staged_path = (os.path.join(out_root, kind, run_id) for kind in ("pending", "staged"))
+    features.write.parquet(todo_path)
+    features = spark.read.schema(features.schema).parquet(todo_path)
+    finished = features.select("state", "region_code")
+    if failures is not None:
+        pairs = geo.region_tiles(features, _t(spark, tables_dir, "tiles"))
+        held = reg_ops.regions_missing_data(failures, pairs, _windows(spark, tables_dir))
+        finished = finished.join(held, "region_code", "left_anti")
+    _stage_series(spark, tables_dir, features, staged_path, batches)
+    staged = spark.read.schema(SERIES_SCHEMA + ", batch int").parquet(staged_path)
     for batch in range(batches):
-        mine = features.where(F.pmod(F.crc32("region_code"), F.lit(batches)) == batch)
-        _write_regions(spark, tables_dir, mine, out_root, with_grids)
-        ledger = sinks.commit_progress(mine.select("state", "region_code"), ledger_path)
+        mine = _batch_of("region_code", batches) == batch
+        _publish(staged.where(F.col("batch") == batch).drop("batch"), features.where(mine), out_root, with_grids)
+        ledger = sinks.commit_progress(finished.where(mine), ledger_path)
+    for path in (staged_path, todo_path):
+        remove_scratch(spark, path)
     # Codes keep their leading zeros: the folder values are read as text.
     series = sinks.read_by_region(spark, os.path.join(out_root, "series"), SERIES_SCHEMA)
     return {"series": series, "ledger": ledger,

@@ -60,6 +60,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has made in this run, whatever file system holds it."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The configured shuffle width, used where a stage's cost is per row, not per byte.
 

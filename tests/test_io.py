@@ -164,28 +164,46 @@ def test_a_stopped_extraction_keeps_its_finished_batches(spark, sf0001, tmp_path
     from nocturne.plans import outputs as jobs
 
     out, ledger = str(tmp_path / "out"), str(tmp_path / "ledger")
-    write, written = jobs._write_regions, []
+    publish, read, published, reads = jobs._publish, jobs.read_obs, [], []
 
-    def stops_at_the_second(spark, tables_dir, features, *rest):
-        codes = {r[0] for r in features.select("region_code").collect()}
-        if len(written) == 1:
-            written.append(codes)
+    def stops_at_the_third(series, features, *rest):
+        published.append({r[0] for r in features.select("region_code").collect()})
+        if len(published) == 3:
             raise OSError("made up for the test: the store is gone")
-        written.append(codes)
-        write(spark, tables_dir, features, *rest)
+        publish(series, features, *rest)
 
-    monkeypatch.setattr(jobs, "_write_regions", stops_at_the_second)
+    monkeypatch.setattr(jobs, "_publish", stops_at_the_third)
+    monkeypatch.setattr(jobs, "read_obs", lambda *args: reads.append(1) or read(*args))
     with pytest.raises(OSError, match="made up"):
-        jobs.run_extraction(spark, sf0001, out, ledger, with_grids=False, batches=2)
+        jobs.run_extraction(spark, sf0001, out, ledger, with_grids=False, batches=5)
+    assert len(reads) == 1
     done = {r.region_code for r in spark.read.parquet(ledger).collect()}
-    assert done == written[0] and written[1] and not written[0] & written[1]
+    assert done == published[0] | published[1] and published[2] and not done & published[2]
 
     run = jobs.run_extraction(spark, sf0001, out, ledger, with_grids=False)
-    assert written[2] == written[1]
-    assert {r.region_code for r in run["ledger"].collect()} == written[0] | written[1]
+    assert len(reads) == 2
+    assert not done & set().union(*published[3:])
+    assert {r.region_code for r in run["ledger"].collect()} == done | set().union(*published[3:])
     assert run["series"].count() == jobs.pending_region_series(spark, sf0001).count()
 
 
+def test_counties_that_need_an_unreadable_granule_stay_out_of_the_ledger(spark, sf0001, tmp_path):
+    from nocturne.operators import regions, spatial
+    from nocturne.plans import outputs as jobs
+
+    failed = [("h09v06", dt.date(2017, 3, 5)), ("h09v06", dt.date(2030, 1, 1)), ("h00v00", dt.date(2017, 3, 5))]
+    _, features = jobs.pending_features(spark, sf0001)
+    tiles = spatial.region_tiles(features, spark.read.parquet(os.path.join(sf0001, "tiles.parquet"))).collect()
+    windows = {r.region_code: r.windows for r in regions.collect_windows(jobs._windows(spark, sf0001)).collect()}
+    want = {r.region_code for r in tiles for tile, day in failed if r.tile_id == tile and (
+        r.region_code not in windows or any(w.start_date <= day <= w.end_date for w in windows[r.region_code]))}
+    pending = {r.region_code for r in features.collect()}
+    assert want and want < pending
+    run = jobs.run_extraction(spark, sf0001, str(tmp_path / "out"), str(tmp_path / "ledger"), with_grids=False,
+                              failures=spark.createDataFrame(failed, "tile_id string, date date"))
+    assert {r.region_code for r in run["ledger"].collect()} == pending - want
+
+
 def test_stored_shapes_are_replaced_whole_and_keep_their_codes(spark, tmp_path):
     path, schema = str(tmp_path / "shapes"), "region_code string, feature_id long"
     sinks.write_geometries(spark.createDataFrame([("01001", 1), ("01001", 2), ("01003", 3)], schema), path)
