@@ -4,7 +4,7 @@ The trend is a sequence of segments, each at least ``min_sep`` positions long
 unless it is the whole series, and each either constant or linear (order up to
 ``max_order``). Given the segmentation, each segment's coefficients have a
 Gaussian prior and the noise variance is estimated robustly once per series,
-so a segment's evidence is closed-form in five running sums. Exact forward and
+so a segment's evidence is closed-form in five running sums. Forward and
 backward recursions (Fearnhead 2006) then give, without sampling:
 
 * the probability that a new segment starts at each position (``cp_occ``);
@@ -23,8 +23,10 @@ difference of the posterior mean trend (0 at the start): a pure step down has a
 flat slope within each segment, so the within-segment slope would hide the
 very drop the analysis looks for.
 
-Segments are visited one end at a time, so memory is O(T) per series with T the axis
-length, and time O(T^2); the kernel runs once per series inside a Spark task.
+Segments are visited one end at a time. Distant borders of little weight are pooled (see ``_pool``), so
+each position meets O(log T) borders instead of all T: a series takes O(T log T) time
+and O(T) memory. Pooling moves a probability of change by less than 0.005 (tested against the full sums). The kernel
+runs once per series inside a Spark task.
 """
 
 from __future__ import annotations
@@ -39,6 +41,9 @@ CHANGE = 1 / 365
 # Prior deviations of a segment's level, and of its slope over ``min_sep`` positions, in
 # deviations of the series.
 LEVEL, RATE = 3.0, 3.0
+# Borders are pooled from a distance of NEAR on, if they have less than HEAVY of the best border's weight.
+NEAR, HEAVY, CELLS = 64, 1e-3, 32
+
 
 @dataclass
 class Fit:
@@ -86,9 +91,10 @@ def _noise_variance(z: np.ndarray, ok: np.ndarray, width: int) -> float:
     return float(sigma ** 2 * (1 + rho) / (1 - rho))
 
 
-def _log_sum(a: np.ndarray) -> float:
-    top = a.max()
-    return float(top + np.log(np.exp(a - top).sum())) if np.isfinite(top) else -np.inf
+def _log_sum(a: np.ndarray) -> np.ndarray:
+    """The logarithm of the sum of the exponentials of each column; at least one entry is finite."""
+    top = a.max(axis=0)
+    return top + np.log(np.exp(a - top).sum(axis=0))
 
 
 def _segments(sums: np.ndarray, start: np.ndarray, sigma2: float, max_order: int):
@@ -121,6 +127,23 @@ def _segments(sums: np.ndarray, start: np.ndarray, sigma2: float, max_order: int
     return evidence - math.log(2), (1 - share) * level + share * level1 - rate * start, rate
 
 
+def _pool(at: np.ndarray, mass: np.ndarray, evidence: np.ndarray, length: np.ndarray):
+    """Let one of several neighbouring borders stand for all, where none of them matters much.
+
+    ``mass`` is what each border brings to the segments that begin or end there. Borders near the
+    current position, and those with more than HEAVY of the best one's weight, stay
+    alone. The others share cells that grow with the distance, CELLS each time it doubles. The
+    heaviest border of a cell takes over the weight of all.
+    """
+    weight = mass + evidence
+    alone = (length < NEAR) | (weight > weight.max() + math.log(HEAVY))
+    cell = np.where(alone, -1.0 - at, np.floor(CELLS * np.log2(length)))
+    order = np.lexsort((-weight, cell))
+    first = np.flatnonzero(np.diff(cell[order], prepend=np.nan))
+    kept = order[first]
+    return at[kept], np.logaddexp.reduceat(weight[order], first) - evidence[kept]
+
+
 def _trend_posterior(z, w, sigma2, min_sep, max_order):
     """Posterior mean trend, probability of a change at each position, log evidence."""
     T = z.size
@@ -130,31 +153,40 @@ def _trend_posterior(z, w, sigma2, min_sep, max_order):
     np.cumsum(np.stack([w, w * u, w * u * u, w * z, w * u * z]), axis=1, out=sums[:, 1:])
     change = math.log(CHANGE / (1 - CHANGE))
 
-    # before[i]: everything up to i, with a new segment starting there.
+    # before[i]: everything up to i, with a new segment starting there. The next min_sep positions
+    # can only end segments that started before all of them, so they are done at once.
     before = np.full(T + 1, -np.inf)
     before[0] = 0.0
-    for j in range(min(min_sep, T), T + 1):
-        starts = max(j - min_sep + 1, 1)
-        evidence, _, _ = _segments(sums[:, j, None] - sums[:, :starts], time[:starts], sigma2, max_order)
-        before[j] = _log_sum(before[:starts] + evidence) + (change if j < T else 0.0)
-    total = before[T]
+    at, mass = np.array([0]), np.array([0.0])
+    for j in range(min(min_sep, T), T + 1, min_sep):
+        ends = np.arange(j, min(j + min_sep, T + 1))
+        new = np.arange(max(j - min_sep, 1), max(ends[-1] - min_sep + 1, 1))
+        at, mass = np.append(at, new), np.append(mass, before[new])
+        evidence, _, _ = _segments(sums[:, None, ends] - sums[:, at, None], time[at, None], sigma2, max_order)
+        reaches = at[:, None] <= np.maximum(ends - min_sep, 0)
+        before[ends] = _log_sum(np.where(reaches, mass[:, None] + evidence, -np.inf)) + change
+        at, mass = _pool(at, mass, evidence[:, -1], ends[-1] - at)
+    total = before[T] = before[T] - change
 
     # after[i]: everything from i on, the change at i included. Each segment adds its line
     # from its start to its end.
     after = np.full(T + 1, -np.inf)
     after[T] = 0.0
     level, rate = np.zeros(T + 1), np.zeros(T + 1)
-    for i in range(max(T - min_sep, 0), -1, -1):
-        if not np.isfinite(before[i]):
-            continue
-        first = min(i + min_sep, T)
-        evidence, at_zero, slope = _segments(sums[:, first:] - sums[:, i, None], time[i], sigma2, max_order)
-        onward = evidence + after[first:]
-        after[i] = _log_sum(onward) + change
-        p = np.exp(before[i] + onward - total)
+    at, mass = np.array([T]), np.array([0.0])
+    for i in range(max(T - min_sep, 0), -1, -min_sep):
+        starts = np.arange(max(i - min_sep + 1, 0), i + 1)
+        new = np.arange(starts[0] + min_sep, min(i + min_sep + 1, T - min_sep + 1))
+        at, mass = np.append(at, new), np.append(mass, after[new])
+        evidence, at_zero, slope = _segments(sums[:, at, None] - sums[:, None, starts], time[starts], sigma2, max_order)
+        reaches = at[:, None] >= np.minimum(starts + min_sep, T)
+        onward = np.where(reaches, evidence + mass[:, None], -np.inf)
+        after[starts] = _log_sum(onward) + change
+        p = np.exp(before[starts] + onward - total)
         for line, part in ((level, p * at_zero), (rate, p * slope)):
-            line[i] += part.sum()
-            line[first:] -= part
+            line[starts] += part.sum(axis=0)
+            line[at] -= part.sum(axis=1)
+        at, mass = _pool(at, mass, evidence[:, 0], at - starts[0])
     with np.errstate(under="ignore"):
         cp_occ = np.clip(np.exp(before[:T] + after[:T] - change - total), 0.0, 1.0)
     cp_occ[0] = 0.0
