@@ -17,7 +17,7 @@ from nocturne.plans.series import read_obs
 from nocturne.plans.spatial import multi_tile_regions
 from nocturne.session import remove_scratch, scratch_path
 from nocturne.sinks import tables as sinks
-from nocturne.sinks.common import read_if_exists, read_partitioned
+from nocturne.sinks.common import read_if_exists
 from nocturne.sources import inputs
 from nocturne.sources.catalog import failed_granules
 from nocturne.sources.tables import read_table
@@ -133,8 +133,6 @@ def _windows(spark, tables_dir):
     return inputs.read_date_windows(raw, chars=CODE_STRIP)
 
 
-# Rows of cells that one writer of a county's series takes.
-WRITER_BAND = 240
 # Parts in which a run publishes its counties; a stop loses one of them at most.
 BATCHES = 4
 SERIES_SCHEMA = "xy_id string, gx int, gy int, date date, value double, region_code string"
@@ -168,12 +166,12 @@ def _stage_series(spark: SparkSession, tables_dir: str, features: DataFrame, pat
     series = region_series(read_obs(spark, tables_dir), features, _windows(spark, tables_dir))
     # A county's rows are dealt by bands of cells: large counties get several writers, small ones few files.
     (series.withColumn("batch", _batch_of("region_code", batches))
-     .repartition("region_code", F.floor(F.col("gy") / WRITER_BAND)).write.partitionBy("batch").parquet(path))
+     .repartition("region_code", F.floor(F.col("gy") / sinks.WRITER_BAND)).write.partitionBy("batch").parquet(path))
 
 
 def _publish(series: DataFrame, features: DataFrame, out_root: str, with_grids: bool) -> None:
     """Series, boundaries and cell grids of the counties in ``features``, replacing what they had."""
-    dealt = series.repartition("region_code", F.floor(F.col("gy") / WRITER_BAND))
+    dealt = series.repartition("region_code", F.floor(F.col("gy") / sinks.WRITER_BAND))
     sinks.replace_by_region(dealt, os.path.join(out_root, "series"))
     sinks.write_geometries(features.select("region_code", "feature_id", "state", "geom"),
                            os.path.join(out_root, "boundaries"))
@@ -290,5 +288,4 @@ def write_pixels(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = pixel_rows(spark, tables_dir)
     sinks.write_pixels(rows, store)
     sinks.write_pixels(rows, store)
-    back = read_partitioned(spark, store)
-    return back.select("region_code", "tile_id", "gx", "gy", "date", "value")
+    return sinks.read_pixels(spark, store).select("region_code", "tile_id", "gx", "gy", "date", "value")

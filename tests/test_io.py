@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nocturne.operators.reshape import order_wide_columns, pivot_wide, unpivot_wide
+from nocturne.sinks import common
 from nocturne.sinks import tables as sinks
 from nocturne.sources.catalog import granule_catalog, list_granule_files
 from nocturne.sources.decode import decode_granule_files
@@ -83,6 +84,26 @@ def test_pixel_store_skips_or_replaces_tile_days(spark, tmp_path):
     sinks.write_pixels(new, path, overwrite=True)
     got = {(r.region_code, r.date) for r in spark.read.parquet(path).collect()}
     assert got == {("01003", D[0]), ("01001", D[1])}
+    assert sinks.read_pixels(spark, path).exceptAll(new.unionByName(df.where(F.col("date") == D[1])).select(
+        "region_code", "gx", "gy", "value", "tile_id", "date")).count() == 0
+
+
+def test_half_written_tile_days_are_written_again(spark, tmp_path, monkeypatch):
+    schema = "region_code string, tile_id string, gx int, gy int, date date, value double"
+    rows = [("01001", "h09v06", x, 1, day, 1.0) for x in range(4) for day in D[:2]]
+    path = str(tmp_path / "pixels")
+    sinks.write_pixels(spark.createDataFrame(rows[::2], schema), path)
+
+    def stops(*args):
+        raise OSError("made up for the test: stopped before the commit")
+
+    with monkeypatch.context() as m:
+        m.setattr(common, "read_partitioned", stops)
+        with pytest.raises(OSError, match="made up"):
+            sinks.write_pixels(spark.createDataFrame(rows[1:4:2], schema), path)
+    assert {r.date for r in sinks.read_pixels(spark, path).collect()} == {D[0]}
+    sinks.write_pixels(spark.createDataFrame(rows, schema), path)
+    assert sorted((r.gx, r.date) for r in sinks.read_pixels(spark, path).collect()) == sorted((r[2], r[4]) for r in rows)
 
 
 def test_ledger_commit_is_idempotent(spark, tmp_path):
