@@ -9,7 +9,7 @@ rows. A cell holds at most two rows per day, so no cell key can be hot.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nocturne.functions.grid import (
@@ -101,6 +101,21 @@ def zonal_mean(obs: DataFrame, factor: float = RADIANCE_SCALE) -> DataFrame:
     )
 
 
+def monthly_composites(obs: DataFrame) -> DataFrame:
+    """Median valid radiance per cell and calendar month, beside that of the same month a year before.
+
+    A month in which a cell was observed but never valid has a null ``radiance``.
+    """
+    series = masked_series(obs, keep=())
+    months = series.groupBy(*CELL, F.trunc("date", "month").alias("month")).agg(
+        F.count("value").alias("n_days"), F.median("value").alias("radiance"))
+    # Months of a cell lie in one partition already. The range looks back exactly twelve of them.
+    number = F.year("month") * 12 + F.month("month")
+    year_ago = Window.partitionBy(*CELL).orderBy(number).rangeBetween(-12, -12)
+    return months.select(*CELL, cell_id("gx", "gy").alias("xy_id"), "month", "n_days", "radiance",
+                         F.max("radiance").over(year_ago).alias("year_before"))
+
+
 def observation_quality_report(obs: DataFrame) -> DataFrame:
     """Per tile and day: rows, valid rows, the reasons rows were masked, granules."""
     conf = cloud_confidence("cloud_mask")

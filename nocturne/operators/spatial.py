@@ -33,6 +33,8 @@ from nocturne.session import shuffle_width
 EARTH_RADIUS = 6378137.0
 SNAP = 1e-3
 BLOCK = 64
+# In cells; what is smaller is a rounding error.
+LEAST_AREA = 1e-6
 INF = float("inf")
 
 
@@ -119,15 +121,15 @@ def _ring_edges(ring: Column) -> Column:
 
 def polygon_parts(features: DataFrame, keys: list[str], snap: float = SNAP) -> DataFrame:
     """One row per polygon of each feature, in grid units: its edges (shell and
-    holes together) and its bounding box. ``features.geom`` is in degrees."""
+    holes together, and by ring) and its bounding box. ``features.geom`` is in degrees."""
     parts = features.where(F.col("geom").isNotNull()).select(*keys, F.posexplode("geom").alias("part", "poly"))
     grid = parts.withColumn("poly", F.transform("poly", lambda r: F.transform(r, lambda p: _to_grid(p, snap))))
-    edges = F.flatten(F.transform("poly", _ring_edges))
+    rings = F.transform("poly", _ring_edges)
     pts = F.flatten("poly")
     xs = F.transform(pts, lambda p: p["x"])
     ys = F.transform(pts, lambda p: p["y"])
     return grid.select(
-        *keys, "part", edges.alias("edges"),
+        *keys, "part", F.flatten(rings).alias("edges"), rings.alias("rings"),
         F.array_min(xs).alias("xmin"), F.array_max(xs).alias("xmax"),
         F.array_min(ys).alias("ymin"), F.array_max(ys).alias("ymax"),
     ).where(F.size("edges") > 0)
@@ -172,20 +174,30 @@ def edges_touch_box(edges: Column, xmin: Column, ymin: Column, xmax: Column, yma
     return F.exists(edges, lambda e: _clip(e, xmin, ymin, xmax, ymax)[2])
 
 
-def edges_enter_open_box(edges: Column, xmin: Column, ymin: Column, xmax: Column, ymax: Column) -> Column:
-    """Some edge passes through the open interior of the box.
+def area_in_box(edges: Column, xmin: Column, ymin: Column, xmax: Column, ymax: Column) -> Column:
+    """Area that a ring shares with a box.
 
-    The clipped piece of a segment lies in the interior except at its ends
-    unless it runs along the boundary, so its midpoint decides.
+    Integrates, over the rows of the box, how far right of ``xmin`` each edge runs, at most to ``xmax``; edges
+    that go down count against those that go up. What has no width adds nothing.
     """
-    def enters(e):
-        t0, t1, hit = _clip(e, xmin, ymin, xmax, ymax)
-        tm = (t0 + t1) / 2
-        mx = e["x1"] + tm * (e["x2"] - e["x1"])
-        my = e["y1"] + tm * (e["y2"] - e["y1"])
-        return hit & (mx > xmin) & (mx < xmax) & (my > ymin) & (my < ymax)
+    width = xmax - xmin
 
-    return F.exists(edges, enters)
+    def reach(u: Column) -> Column:
+        """Integral from 0 to ``u`` of a value that follows ``u`` between 0 and ``width``."""
+        inside = F.least(F.greatest(u, F.lit(0.0)), width)
+        return inside * inside / 2 + F.greatest(u - width, F.lit(0.0)) * width
+
+    def part(total: Column, e: Column) -> Column:
+        low, high = F.least(e["y1"], e["y2"]), F.greatest(e["y1"], e["y2"])
+        top, bottom = F.greatest(low, ymin), F.least(high, ymax)
+        slope = (e["x2"] - e["x1"]) / (e["y2"] - e["y1"])
+        start, end = (e["x1"] + (y - e["y1"]) * slope - xmin for y in (top, bottom))
+        level = F.least(F.greatest((start + end) / 2, F.lit(0.0)), width)
+        across = F.when(F.abs(end - start) > 1e-9, (reach(end) - reach(start)) / (end - start)).otherwise(level)
+        area = F.when(e["y2"] > e["y1"], across).otherwise(-across) * (bottom - top)
+        return total + F.when((low < high) & (top < bottom), area).otherwise(0.0)
+
+    return F.abs(F.aggregate(edges, F.lit(0.0), part))
 
 
 def _blocks(lo: Column, hi: Column, size: int) -> Column:
@@ -220,7 +232,7 @@ def clip_to_regions(cells: DataFrame, regions: DataFrame, block: int = BLOCK, sn
     One row per (region_code, gx, gy), however many features contain it.
     """
     parts = polygon_parts(regions, ["region_code"], snap)
-    pb = _part_blocks(parts, block, 0.0)
+    pb = _part_blocks(parts.drop("rings"), block, 0.0)
     cb = _cell_blocks(cells.select("gx", "gy").distinct(), block)
     px = F.col("gx").cast("double") + 0.5
     py = F.col("gy").cast("double") + 0.5
@@ -238,7 +250,7 @@ def cells_in_mask(cells: DataFrame, mask: DataFrame, block: int = BLOCK, snap: f
     cell inside the polygon. Overlapping polygons never repeat a cell.
     """
     parts = polygon_parts(mask.withColumn("_fid", F.monotonically_increasing_id()), ["_fid"], snap)
-    pb = _part_blocks(parts, block, 1.0)
+    pb = _part_blocks(parts.drop("rings"), block, 1.0)
     cb = _cell_blocks(cells.select("gx", "gy").distinct(), block)
     x0 = F.col("gx").cast("double")
     y0 = F.col("gy").cast("double")
@@ -267,10 +279,9 @@ def region_tiles(regions: DataFrame, tiles: DataFrame, snap: float = SNAP) -> Da
     """Tiles whose box meets the code's pooled features with positive area.
 
     The union of a code's features overlaps a box with positive area exactly
-    when one of its polygons does. A polygon does when one of its edges passes
-    through the open box, or, with no edge inside, when the box centre is inside
-    it (then the whole box is). Touching along an edge or at a corner does not
-    count. Candidate tiles come from the bounding box, so the join is by tile key.
+    when one of its polygons does: its shell's area in the box less that of its holes. Touching
+    along an edge or at a corner does not count, nor does a spur without width.
+    Candidate tiles come from the bounding box, so the join is by tile key.
     """
     parts = polygon_parts(regions, ["region_code"], snap)
     cand = parts.select(
@@ -282,11 +293,10 @@ def region_tiles(regions: DataFrame, tiles: DataFrame, snap: float = SNAP) -> Da
     )
     boxes = tile_boxes(tiles)
     pairs = cand.join(boxes, ["h", "v"])
-    cx = (F.col("tx0") + F.col("tx1")) / 2
-    cy = (F.col("ty0") + F.col("ty1")) / 2
-    overlap = edges_enter_open_box(F.col("edges"), F.col("tx0"), F.col("ty0"), F.col("tx1"), F.col("ty1")) | \
-        point_in_edges(F.col("edges"), cx, cy)
-    return pairs.where(overlap).select("region_code", "tile_id").distinct()
+    box = [F.col(c) for c in ("tx0", "ty0", "tx1", "ty1")]
+    areas = F.transform("rings", lambda ring: area_in_box(ring, *box))
+    area = 2 * F.get(areas, F.lit(0)) - F.aggregate(areas, F.lit(0.0), lambda total, a: total + a)
+    return pairs.where(area > LEAST_AREA).select("region_code", "tile_id").distinct()
 
 
 def multi_tile_regions(pairs: DataFrame, min_tiles: int = 2) -> DataFrame:

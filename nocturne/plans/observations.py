@@ -51,3 +51,9 @@ def observation_quality_report(spark: SparkSession, tables_dir: str) -> DataFram
     """Per tile and day: observations and the reasons they were masked."""
     obs = _obs(spark, tables_dir, "tile_id", "date", "granule", "dn", "quality_flag", "cloud_mask", "snow_flag")
     return obs_ops.observation_quality_report(obs)
+
+
+def monthly_composites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One radiance per cell and month, free of clouds and snow, beside that of a year before."""
+    obs = _obs(spark, tables_dir, "granule", "gx", "gy", "date", "dn", "quality_flag", "cloud_mask", "snow_flag")
+    return obs_ops.monthly_composites(obs)

@@ -19,7 +19,7 @@ from nocturne.session import remove_scratch, scratch_path
 from nocturne.sinks import tables as sinks
 from nocturne.sinks.common import read_if_exists
 from nocturne.sources import inputs
-from nocturne.sources.catalog import failed_granules
+from nocturne.sources.catalog import failed_granules, granule_catalog, select_bands
 from nocturne.sources.tables import read_table
 
 
@@ -113,6 +113,27 @@ def pending_features(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, D
     return todo, features.join(todo, "region_code", "left_semi")
 
 
+def missing_granules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tile-days that pending counties need and no usable granule covers, with the counties that wait for them.
+
+    Days from the archive's first to its last one count. ``n_unusable`` is the number of granules that exist
+    for a tile-day but lack a band.
+    """
+    granules = _t(spark, tables_dir, "granules")
+    catalog = granule_catalog(granules.select("path", "meta")).select("path", "tile_id", "date")
+    usable = catalog.join(select_bands(granules.select("path", "subdatasets")), "path", "left_semi")
+    _, features = pending_features(spark, tables_dir)
+    pairs = geo.region_tiles(features, _t(spark, tables_dir, "tiles"))
+    first, last = catalog.agg(F.min("date"), F.max("date")).first()
+    windows = inputs.read_date_windows(_t(spark, tables_dir, "date_windows"))
+    wanted = reg_ops.within_windows(pairs, windows, F.sequence(F.lit(first), F.lit(last)))
+    needed = pairs.join(wanted, "region_code").groupBy("tile_id", "date").agg(
+        F.sort_array(F.collect_set("region_code")).alias("region_codes"))
+    unusable = catalog.groupBy("tile_id", "date").agg(F.count(F.lit(1)).alias("n_unusable"))
+    return (needed.join(usable, ["tile_id", "date"], "left_anti").join(unusable, ["tile_id", "date"], "left")
+            .select("tile_id", "date", F.coalesce("n_unusable", F.lit(0)).cast("long").alias("n_unusable"), "region_codes"))
+
+
 def region_series(obs: DataFrame, features: DataFrame, windows: DataFrame) -> DataFrame:
     """Masked cell series per county: member cells, dates inside the county's
     windows (all dates without any), the smallest granule per cell and day.

@@ -50,33 +50,32 @@ def explode_band_arrays(granules: DataFrame, extent: tuple[int, int, int, int] |
     return granules.select("path", "tile_id", "date", F.inline(zipped))
 
 
+def _pixels(bands: dict, h: int, v: int, extent: tuple[int, int, int, int] | None) -> dict[str, np.ndarray]:
+    """Cells and band values of a granule inside ``extent``, as flat arrays."""
+    rows, cols = np.asarray(bands["dn"]).shape
+    x, y = h * CELLS_PER_TILE, v * CELLS_PER_TILE
+    x0, y0, x1, y1 = extent or (x, y, x + cols - 1, y + rows - 1)
+    inside = slice(max(y0 - y, 0), max(y1 - y + 1, 0)), slice(max(x0 - x, 0), max(x1 - x + 1, 0))
+    gy, gx = (np.arange(n, dtype=np.int32)[part] + at for n, part, at in ((rows, inside[0], y), (cols, inside[1], x)))
+    return {"gx": np.tile(gx, len(gy)), "gy": np.repeat(gy, len(gx)),
+            **{b: np.asarray(bands[b])[inside].ravel().astype(np.int32) for b in BANDS}}
+
+
 def _decode_batches(codec: Callable[[str], dict], extent):
     def run(batches):
         for batch in batches:
-            cols = batch.to_pydict()
-            for path, tile, h, v, date in zip(cols["path"], cols["tile_id"], cols["h"], cols["v"], cols["date"]):
-                out = {k: [] for k in ("path", "tile_id", "date", "gx", "gy", *BANDS, "error")}
+            for granule in batch.to_pylist():
                 try:
-                    bands = codec(path)
-                    rows, cols_n = np.asarray(bands["dn"]).shape
-                    r, c = np.mgrid[0:rows, 0:cols_n]
-                    gx = (h * CELLS_PER_TILE + c).ravel()
-                    gy = (v * CELLS_PER_TILE + r).ravel()
-                    keep = np.ones(gx.shape, dtype=bool)
-                    if extent is not None:
-                        x0, y0, x1, y1 = extent
-                        keep = (gx >= x0) & (gx <= x1) & (gy >= y0) & (gy <= y1)
-                    n = int(keep.sum())
-                    out["gx"], out["gy"] = gx[keep].tolist(), gy[keep].tolist()
-                    for b in BANDS:
-                        out[b] = np.asarray(bands[b]).ravel()[keep].astype(np.int64).tolist()
-                    out["path"], out["tile_id"], out["date"] = [path] * n, [tile] * n, [date] * n
-                    out["error"] = [None] * n
+                    found = _pixels(codec(granule["path"]), granule["h"], granule["v"], extent)
+                    error = None
                 except Exception as exc:  # the granule is quarantined, the rest go on
-                    out = {k: [None] for k in out}
-                    out["path"], out["tile_id"], out["date"] = [path], [tile], [date]
-                    out["error"] = [f"{type(exc).__name__}: {exc}"]
-                yield pa.RecordBatch.from_pydict(out, schema=ARROW_SCHEMA)
+                    found, error = {}, f"{type(exc).__name__}: {exc}"
+                size = len(found["gx"]) if found else 1
+                same = {"path": granule["path"], "tile_id": granule["tile_id"], "date": granule["date"], "error": error}
+                yield pa.RecordBatch.from_arrays(
+                    [pa.repeat(pa.scalar(same[f.name], f.type), size) if f.name in same
+                     else pa.array(found[f.name], f.type) if found else pa.nulls(1, f.type) for f in ARROW_SCHEMA],
+                    schema=ARROW_SCHEMA)
     return run
 
 

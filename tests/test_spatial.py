@@ -110,6 +110,26 @@ def test_polygon_inside_one_tile_without_edges_in_it(spark):
     assert [(r.region_code, r.tile_id) for r in pairs] == [("99001", "h09v06")]
 
 
+def test_spurs_and_holes_have_no_area_in_a_tile(spark):
+    tiles = spark.createDataFrame([("h09v06", 9, 6), ("h10v06", 10, 6)], "tile_id string, h int, v int")
+    seam, y = 24000, 15000
+    body = [(seam - 50, y), (seam - 50, y + 20), (seam - 10, y + 20)]
+    shapes = {
+        # Runs into the next tile and back on the same line.
+        "00001": [[*body, (seam - 10, y + 10), (seam + 30, y + 15), (seam - 10, y + 10), (seam - 10, y)]],
+        # Runs into it as a sliver, a thousandth of a cell wide, but slanting.
+        "00002": [[*body, (seam - 10, y + 10), (seam + 30, y + 15), (seam - 10, y + 10.1), (seam - 10, y)][::-1]],
+        # Has nothing there but a hole as large as the part of its shell.
+        "00003": [[(seam - 50, y), (seam - 50, y + 20), (seam + 10, y + 20), (seam + 10, y)],
+                  [(seam, y), (seam + 10, y), (seam + 10, y + 20), (seam, y + 20)]],
+    }
+    rows = [(1, code, "QA", 4326, [[[(x / 240 - 180, 90 - v / 240) for x, v in [*ring, ring[0]]] for ring in rings]])
+            for code, rings in shapes.items()]
+    features = spark.createDataFrame(rows, f"feature_id long, region_code string, state string, srid int, geom {geo.GEOM_TYPE}")
+    pairs = {(r.region_code, r.tile_id) for r in geo.region_tiles(geo.read_polygons(features), tiles).collect()}
+    assert pairs == {("00001", "h09v06"), ("00002", "h09v06"), ("00002", "h10v06"), ("00003", "h09v06")}
+
+
 def test_mercator_features_are_converted(spark):
     import math
 
