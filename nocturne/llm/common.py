@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nocturne.session import scratch_path, shared_dir
+from nocturne.session import remove_scratch, scratch_path, shared_dir
 from nocturne.sources.tables import read_table
 
 # A word is a run of anything but a space and the control characters tab to
@@ -75,9 +75,8 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
     try:
         yield
     finally:
-        hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-        for path in map(hadoop.Path, _written.pop()):
-            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        for path in _written.pop():
+            remove_scratch(spark, path)
 
 
 def running_total(df: DataFrame, value: str, block: Column, order: Sequence[Column], within: Sequence[str] = (),
