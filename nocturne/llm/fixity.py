@@ -94,13 +94,36 @@ def hash_tree(records: DataFrame) -> list[DataFrame]:
     return levels
 
 
+def _matched(left: DataFrame, right: DataFrame, by: str) -> DataFrame:
+    """All records of both copies as structs ``a`` and ``b``, paired where they agree in file and ``by``.
+
+    Of several that agree, the first is paired with the first, the second with the second, and so on; what
+    is left over, or has a null there, stands alone beside a null. Records are numbered by ranges
+    of offsets, so that a file full of equal records is spread over tasks.
+    """
+    sides = []
+    for name, records in (("a", left), ("b", right)):
+        record = F.struct("file", "offset", "n_bytes", "record_id", "digest").alias(name)
+        rows = records.select("file", "offset", F.nullif(F.col(by).cast("string"), F.lit("")).alias("by"), record,
+                              F.lit(1).alias("one"))
+        numbered = running_total(rows, "one", F.floor(F.col("offset") / RANGES[0]), ["offset"], ["file", "by"], "nth")
+        sides.append(numbered.select("file", "by", "nth", name))
+    return stored(sides[0].join(sides[1], ["file", "by", "nth"], "full").select("a", "b"), "matched-records")
+
+
+def _unmatched(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return pairs.where("b is null").select("a.*"), pairs.where("a is null").select("b.*")
+
+
 def differing_records(left: DataFrame, right: DataFrame) -> DataFrame:
     """The records that differ between two copies, each given by its ``record_hashes``.
 
-    Returns ``file``, ``offset``, ``record_id``, ``left_bytes``, ``right_bytes`` and
-    ``change``: changed, missing (only in ``left``) or extra (only in ``right``). Bytes
-    lost or added within a file move what follows, which then differs as well. Two
-    equal or two empty copies give an empty result.
+    Returns ``file``, ``offset`` (in ``left``, or in ``right`` for an extra record), ``record_id``,
+    ``left_bytes``, ``right_bytes`` and ``change``: changed, missing (only in ``left``) or extra (only in
+    ``right``). A record that was merely moved within its file, as by the loss of an earlier one, is not
+    reported. A changed record is known again by its id, or by its offset where the id is damaged too; if
+    it has moved besides, it counts as one missing and one extra. Of repeated records, the last are taken for
+    the missing or extra ones. Two equal or two empty copies give an empty result.
     """
     trees = [hash_tree(left), hash_tree(right)]
     branches = None
@@ -113,12 +136,15 @@ def differing_records(left: DataFrame, right: DataFrame) -> DataFrame:
         pairs = pairs.where(~F.col("a.digest").eqNullSafe(F.col("b.digest")))
         branches = stored(pairs.select(F.coalesce("a.path", "b.path").alias("branch")), "differing-branches")
 
-    a, b = (t[-1].join(branches, F.col("path") == F.col("branch"), "left_semi").alias(n)
-            for t, n in zip(trees, "ab", strict=True))
+    suspects = [t[-1].join(branches, F.col("path") == F.col("branch"), "left_semi") for t in trees]
+    same_bytes = _matched(*suspects, "digest")
+    same_id = _matched(*_unmatched(same_bytes), "record_id")
+    same_place = _matched(*_unmatched(same_id), "offset")
+    found = same_id.where("a is not null and b is not null").unionByName(same_place)
     either = [F.coalesce(f"a.{c}", f"b.{c}").alias(c) for c in ("file", "offset", "record_id")]
-    change = F.when(F.col("b.path").isNull(), "missing").when(F.col("a.path").isNull(), "extra").otherwise("changed")
-    return a.join(b, F.col("a.path") == F.col("b.path"), "full").select(
-        *either, F.col("a.n_bytes").alias("left_bytes"), F.col("b.n_bytes").alias("right_bytes"), change.alias("change"))
+    change = F.when(F.col("b").isNull(), "missing").when(F.col("a").isNull(), "extra").otherwise("changed")
+    return found.select(*either, F.col("a.n_bytes").alias("left_bytes"), F.col("b.n_bytes").alias("right_bytes"),
+                        change.alias("change"))
 
 
 def audit_copies(spark: SparkSession, left: str, right: str) -> DataFrame:

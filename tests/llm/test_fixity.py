@@ -80,3 +80,22 @@ def test_lost_files_and_cut_ends_are_found(spark, copies):
     assert {(r.offset, r.change, r.right_bytes) for r in gone} == {(s, "missing", None) for s in starts[-2:]}
     swapped = fixity.audit_copies(spark, *reversed(copies)).collect()
     assert {(r.offset, r.change) for r in swapped} == {(s, "extra") for s in starts[-2:]}
+
+
+def test_moved_records_are_not_taken_for_damage(spark, copies):
+    name = _files(copies[1])[0]
+    data = open(name, "rb").read()
+    starts = _marks(data)
+    records = [data[a:b] for a, b in zip(starts, [*starts[1:], len(data)], strict=True)]
+    other = list(records)
+    other[3] = b""
+    other[10] += records[10]
+    other[20] = records[20][:-7] + b"\r\n\r\n"
+    other[30] = records[30].replace(b"Content-Type", b"Content-Typo")
+    _overwrite(name, b"".join(other))
+    got = [(r.offset, r.change, r.left_bytes, r.right_bytes) for r in fixity.audit_copies(spark, *copies).collect()]
+    doubled = sum(map(len, other[:10])) + len(records[10])
+    want = [(starts[3], "missing", len(records[3]), None), (doubled, "extra", None, len(records[10])),
+            (starts[20], "changed", len(records[20]), len(other[20])),
+            (starts[30], "changed", len(records[30]), len(other[30]))]
+    assert sorted(got) == sorted(want)
