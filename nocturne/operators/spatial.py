@@ -5,12 +5,11 @@ Everything works in grid units, ``x = 240 * (lon + 180)`` and
 ``[gx, gx+1] x [gy, gy+1]``. Vertices within ``SNAP`` of a cell corner are
 moved onto it, so that a polygon drawn along cell edges touches them exactly.
 
-Joins never pair every cell with every polygon. Each polygon part is expanded
-to the grid blocks its bounding box meets (``BLOCK`` cells a side) and cells
-meet polygons by an equi-join on the block key; a bounding-box test and then an
-exact test written as higher-order functions over the part's edge list
-follow. The polygon side is a dimension table (one row per part and block);
-Spark broadcasts it when its estimated size allows and shuffles otherwise.
+Joins never pair every cell with every polygon, and no cell meets a whole outline. Each edge is
+handed to the grid rows that it crosses; a row's crossings, in order, give the spans of cells
+inside the polygon. Cells then meet spans by an equi-join on the row and a stretch of ``STRETCH``
+columns. The spans are a dimension table; Spark broadcasts it when its estimated size allows and
+shuffles otherwise.
 
 Three predicates are kept apart, as they answer different questions:
 
@@ -32,10 +31,10 @@ from nocturne.session import shuffle_width
 
 EARTH_RADIUS = 6378137.0
 SNAP = 1e-3
-BLOCK = 64
+# Columns of a grid row that share a join key.
+STRETCH = 64
 # In cells; what is smaller is a rounding error.
 LEAST_AREA = 1e-6
-INF = float("inf")
 
 
 # ---------------------------------------------------------------- reprojection
@@ -135,45 +134,6 @@ def polygon_parts(features: DataFrame, keys: list[str], snap: float = SNAP) -> D
     ).where(F.size("edges") > 0)
 
 
-def point_in_edges(edges: Column, px: Column, py: Column) -> Column:
-    """Even-odd test of a point against all rings of a polygon (holes flip parity).
-
-    Edges are half-open in y, so a point on a shared edge belongs to exactly
-    one of two neighbouring polygons.
-    """
-    def step(acc, e):
-        spans = (e["y1"] > py) != (e["y2"] > py)
-        xcross = e["x1"] + (py - e["y1"]) * (e["x2"] - e["x1"]) / (e["y2"] - e["y1"])
-        return acc + F.when(spans, F.when(px < xcross, 1).otherwise(0)).otherwise(0)
-
-    return (F.aggregate(edges, F.lit(0), step) % 2) == 1
-
-
-def _axis_range(a1: Column, a2: Column, lo: Column, hi: Column):
-    """Parameter interval of a segment inside [lo, hi] along one axis, plus feasibility."""
-    d = a2 - a1
-    ta = F.when(d != 0, (lo - a1) / d)
-    tb = F.when(d != 0, (hi - a1) / d)
-    t_lo = F.when(d != 0, F.least(ta, tb)).otherwise(F.lit(-INF))
-    t_hi = F.when(d != 0, F.greatest(ta, tb)).otherwise(F.lit(INF))
-    feasible = (d != 0) | ((a1 >= lo) & (a1 <= hi))
-    return t_lo, t_hi, feasible
-
-
-def _clip(e: Column, xmin: Column, ymin: Column, xmax: Column, ymax: Column):
-    """Liang-Barsky clip of an edge to a closed box: (t0, t1, hits)."""
-    xl, xh, xf = _axis_range(e["x1"], e["x2"], xmin, xmax)
-    yl, yh, yf = _axis_range(e["y1"], e["y2"], ymin, ymax)
-    t0 = F.greatest(F.lit(0.0), xl, yl)
-    t1 = F.least(F.lit(1.0), xh, yh)
-    return t0, t1, xf & yf & (t0 <= t1)
-
-
-def edges_touch_box(edges: Column, xmin: Column, ymin: Column, xmax: Column, ymax: Column) -> Column:
-    """Some edge shares a point with the closed box."""
-    return F.exists(edges, lambda e: _clip(e, xmin, ymin, xmax, ymax)[2])
-
-
 def area_in_box(edges: Column, xmin: Column, ymin: Column, xmax: Column, ymax: Column) -> Column:
     """Area that a ring shares with a box.
 
@@ -204,64 +164,97 @@ def _blocks(lo: Column, hi: Column, size: int) -> Column:
     return F.sequence(F.floor(lo / size).cast("long"), F.floor(hi / size).cast("long"))
 
 
-def _part_blocks(parts: DataFrame, size: int, margin: float) -> DataFrame:
-    """Parts expanded to the blocks of their bounding box grown by ``margin``."""
-    return parts.select(
-        "*",
-        F.explode(_blocks(F.col("xmin") - margin, F.col("xmax"), size)).alias("bx"),
-    ).select(
-        "*",
-        F.explode(_blocks(F.col("ymin") - margin, F.col("ymax"), size)).alias("by"),
-    )
+def _rows(lo: Column, hi: Column) -> Column:
+    """The whole numbers from ``lo`` to ``hi``, none if ``hi`` is smaller."""
+    first, last = F.ceil(lo).cast("int"), F.floor(hi).cast("int")
+    return F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
 
 
-def _cell_blocks(cells: DataFrame, size: int) -> DataFrame:
-    return cells.select(
-        "gx", "gy",
-        F.floor(F.col("gx") / size).cast("long").alias("bx"),
-        F.floor(F.col("gy") / size).cast("long").alias("by"),
-    )
+def _edges(parts: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per edge, with its ends ``low`` and ``high`` in y."""
+    return parts.select(*keys, F.inline("edges")).select(
+        "*", F.least("y1", "y2").alias("low"), F.greatest("y1", "y2").alias("high"))
+
+
+def _x_at(y: Column) -> Column:
+    """Where an edge that is not level passes ``y``; exact at its ends and where whole numbers meet."""
+    x1, y1, x2, y2 = (F.col(c) for c in ("x1", "y1", "x2", "y2"))
+    return F.when(y == y2, x2).otherwise(x1 + (y - y1) * (x2 - x1) / (y2 - y1))
+
+
+def inner_spans(parts: DataFrame, keys: list[str]) -> DataFrame:
+    """The cells whose centres lie in a polygon, as spans ``first`` to ``last`` of the row ``gy``.
+
+    ``keys`` tell the polygons apart. Even-odd rule over all rings, so holes are left out. Edges are half-open
+    in y and spans in x: a centre on a border that two polygons share belongs to exactly one of them.
+    """
+    # A row's centre line is crossed by edges that start on or before it and end beyond it.
+    crossed = _edges(parts, keys).select("*", F.explode(_rows(F.col("low") - 0.5, F.col("high") - 0.5)).alias("gy"))
+    centre = F.col("gy") + 0.5
+    crossings = crossed.where(centre < F.col("high")).select(*keys, "gy", _x_at(centre).alias("x"))
+    lines = crossings.groupBy(*keys, "gy").agg(F.sort_array(F.collect_list("x")).alias("xs"))
+    pairs = lines.select(*keys, "gy", "xs", F.explode(F.sequence(F.lit(0), F.size("xs") - 2, F.lit(2))).alias("i"))
+    start, end = F.get("xs", F.col("i")), F.get("xs", F.col("i") + 1)
+    spans = pairs.select(*keys, "gy", F.ceil(start - 0.5).cast("int").alias("first"),
+                         (F.ceil(end - 0.5) - 1).cast("int").alias("last"))
+    return spans.where("first <= last")
+
+
+def border_spans(parts: DataFrame, keys: list[str]) -> DataFrame:
+    """The cells whose closed squares an edge of a polygon meets, as spans ``first`` to ``last`` of the row ``gy``."""
+    met = _edges(parts, keys).select("*", F.explode(_rows(F.col("low") - 1, F.col("high"))).alias("gy"))
+    level = F.col("low") == F.col("high")
+    above = F.when(level, F.col("x1")).otherwise(_x_at(F.greatest("low", F.col("gy").cast("double"))))
+    below = F.when(level, F.col("x2")).otherwise(_x_at(F.least("high", F.col("gy") + 1.0)))
+    return met.select(*keys, "gy", F.ceil(F.least(above, below) - 1).cast("int").alias("first"),
+                      F.floor(F.greatest(above, below)).cast("int").alias("last"))
+
+
+def _blocks(lo: Column, hi: Column, size: int) -> Column:
+    return F.sequence(F.floor(lo / size).cast("long"), F.floor(hi / size).cast("long"))
+
+
+def _numbered(features: DataFrame, *keep: str) -> DataFrame:
+    """Features with a number each, dealt over the tasks before they grow into edges and rows."""
+    rows = features.select(*keep, "geom", F.monotonically_increasing_id().alias("feature"))
+    return rows.repartition(shuffle_width(features.sparkSession), "feature")
+
+
+def _meet(cells: DataFrame, spans: DataFrame, how: str) -> DataFrame:
+    """Join distinct cells to the spans that hold them."""
+    spans = spans.select("*", F.explode(_blocks(F.col("first"), F.col("last"), STRETCH)).alias("stretch"))
+    spans = spans.withColumnRenamed("gy", "row").alias("s")
+    cells = cells.select("gx", "gy").distinct()
+    stretch = F.floor(F.col("gx") / STRETCH)
+    return cells.join(spans, (F.col("gy") == F.col("s.row")) & (stretch == F.col("s.stretch"))
+                      & F.col("gx").between(F.col("s.first"), F.col("s.last")), how)
 
 
 # ---------------------------------------------------------------- the joins
 
-def clip_to_regions(cells: DataFrame, regions: DataFrame, block: int = BLOCK, snap: float = SNAP) -> DataFrame:
+def clip_to_regions(cells: DataFrame, regions: DataFrame, snap: float = SNAP) -> DataFrame:
     """Cells whose centre lies inside a feature of the code (holes excluded).
 
     ``cells`` has gx, gy; ``regions`` has region_code and geom in degrees.
     One row per (region_code, gx, gy), however many features contain it.
     """
-    parts = polygon_parts(regions, ["region_code"], snap)
-    pb = _part_blocks(parts.drop("rings"), block, 0.0)
-    cb = _cell_blocks(cells.select("gx", "gy").distinct(), block)
-    px = F.col("gx").cast("double") + 0.5
-    py = F.col("gy").cast("double") + 0.5
-    pairs = cb.join(pb, ["bx", "by"]).where(
-        (px >= F.col("xmin")) & (px <= F.col("xmax")) & (py >= F.col("ymin")) & (py <= F.col("ymax"))
-    )
-    inside = pairs.where(point_in_edges(F.col("edges"), px, py))
-    return inside.select("region_code", "gx", "gy").distinct()
+    numbered = _numbered(regions, "region_code")
+    keys = ["region_code", "feature", "part"]
+    spans = inner_spans(polygon_parts(numbered, keys[:2], snap), keys)
+    return _meet(cells, spans, "inner").select("region_code", "gx", "gy").distinct()
 
 
-def cells_in_mask(cells: DataFrame, mask: DataFrame, block: int = BLOCK, snap: float = SNAP) -> DataFrame:
+def cells_in_mask(cells: DataFrame, mask: DataFrame, snap: float = SNAP) -> DataFrame:
     """Cells whose closed square shares any point with a mask polygon.
 
     Contact counts: an edge or corner touch, a polygon inside the cell, or the
     cell inside the polygon. Overlapping polygons never repeat a cell.
     """
-    parts = polygon_parts(mask.withColumn("_fid", F.monotonically_increasing_id()), ["_fid"], snap)
-    pb = _part_blocks(parts.drop("rings"), block, 1.0)
-    cb = _cell_blocks(cells.select("gx", "gy").distinct(), block)
-    x0 = F.col("gx").cast("double")
-    y0 = F.col("gy").cast("double")
-    x1, y1 = x0 + 1.0, y0 + 1.0
-    pairs = cb.join(pb, ["bx", "by"]).where(
-        (x0 <= F.col("xmax")) & (x1 >= F.col("xmin")) & (y0 <= F.col("ymax")) & (y1 >= F.col("ymin"))
-    )
-    touch = edges_touch_box(F.col("edges"), x0, y0, x1, y1) | point_in_edges(
-        F.col("edges"), x0 + 0.5, y0 + 0.5
-    )
-    return pairs.where(touch).select("gx", "gy").distinct()
+    numbered = _numbered(mask)
+    keys = ["feature", "part"]
+    parts = polygon_parts(numbered, keys[:1], snap)
+    spans = inner_spans(parts, keys).unionByName(border_spans(parts, keys))
+    return _meet(cells, spans.select("gy", "first", "last").distinct(), "left_semi")
 
 
 def tile_boxes(tiles: DataFrame) -> DataFrame:
