@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nocturne.functions.dates import WINDOW_FORMATS, parse_date
@@ -19,6 +19,24 @@ NUMBER = r"(?U)^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
 MISSING = -9999.0
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of all text files under ``path``: ``path``, ``line_no`` (from 1 in each file) and ``line``.
+
+    Large files are read in splits by several tasks. The lines of the splits are counted first; each split
+    then numbers its own lines from where the one before it ends. Lines end with a line feed, and
+    a carriage return before it stays.
+    """
+    text = spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).text(path)
+    # The ids of a split's lines follow one another.
+    rows = text.select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start"),
+                       F.monotonically_increasing_id().alias("id"), F.col("value").alias("line"))
+    splits = rows.groupBy("path", "start").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("size"))
+    earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("size").over(earlier), F.lit(0))
+    shifts = splits.select("path", "start", (before - F.col("first") + 1).alias("shift"))
+    return rows.join(shifts, ["path", "start"]).select("path", (F.col("id") + F.col("shift")).alias("line_no"), "line")
+
+
 def split_fields(line: Column) -> Column:
     """The fields of a line with paired quotes: unquoted, white space kept, empty ones null."""
     # A comma in front gives every field one of its own, so empty fields count too.

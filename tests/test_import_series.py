@@ -7,7 +7,7 @@ import os
 import duckdb
 
 from nocturne.plans.selection import import_series_files
-from nocturne.sources.ragged import merge_series, read_csv_tolerant
+from nocturne.sources.ragged import merge_series, read_csv_tolerant, read_lines
 
 FORMATS = ("%Y-%m-%d", "%Y-%m-%d %H:%M:%S", "%Y/%m/%d %H:%M", "%m/%d/%Y", "%Y%m%d")
 
@@ -70,3 +70,27 @@ def test_delivered_files_merge_as_a_plain_reader_would(spark, sf0001, tmp_path):
     assert len(got) == len(want)
     assert {(r[0], r[1]): r[2] for r in got} == want
     assert {tuple(r) for r in spark.read.parquet(out + "/damaged").select("path", "line_no").collect()} == damaged
+
+
+def test_files_give_the_same_rows_as_their_table(spark, sf0001, tmp_path):
+    table = spark.read.parquet(os.path.join(sf0001, "series_lines.parquet"))
+    files = {}
+    for row in table.orderBy("path", "line_no").collect():
+        files.setdefault(row.path, []).append(row.line)
+    folder = tmp_path / "delivered"
+    folder.mkdir()
+    for number, path in enumerate(sorted(files)):
+        (folder / f"{number}.csv").write_bytes("".join(f"{line}\n" for line in files[path]).encode())
+    names = {path: f"{number}.csv" for number, path in enumerate(sorted(files))}
+    size = "spark.sql.files.maxPartitionBytes"
+    usual = spark.conf.get(size)
+    # Splits far smaller than the files.
+    spark.conf.set(size, "20000")
+    try:
+        got = {(os.path.basename(r.path), r.line_no, r.status, r.xy_id, tuple(r.fields or ()))
+               for r in read_csv_tolerant(read_lines(spark, str(folder))).collect()}
+    finally:
+        spark.conf.set(size, usual)
+    want = {(names[r.path], r.line_no, r.status, r.xy_id, tuple(r.fields or ()))
+            for r in read_csv_tolerant(table).collect()}
+    assert len(want) > 100 and got == want
