@@ -24,6 +24,11 @@ def observed_axis(df: DataFrame, date_col: str = "date") -> Column:
     return df.agg(F.sort_array(F.collect_set(date_col))).scalar()
 
 
+def group_axes(df: DataFrame, by: Sequence[str], date_col: str = "date") -> DataFrame:
+    """An axis for each group of ``by``, such as each county: the dates on which it was observed, as ``axis``."""
+    return df.groupBy(*by).agg(F.sort_array(F.collect_set(date_col)).alias("axis"))
+
+
 def calendar_axis(start, end) -> list:
     """Every day from ``start`` to ``end`` inclusive, for ``axis="calendar"``."""
     import datetime as dt
@@ -39,7 +44,7 @@ def axis_column(axis: Column | Sequence) -> Column:
     return F.array(*[F.lit(d) for d in axis]) if axis else F.array().cast("array<date>")
 
 
-def align_periods(series: DataFrame, axis: Column | Sequence, keys: Sequence[str] = ("gx", "gy"),
+def align_periods(series: DataFrame, axis: Column | Sequence | DataFrame, keys: Sequence[str] = ("gx", "gy"),
                   value: str = "value", date_col: str = "date", min_mean: float | None = None,
                   carry: Sequence[str] = ()) -> DataFrame:
     """Give every key every axis date: ``pos``, ``date`` and ``value`` (NULL where absent).
@@ -48,7 +53,8 @@ def align_periods(series: DataFrame, axis: Column | Sequence, keys: Sequence[str
     the axis length) and the axis is exploded against it. A repeated
     (key, date) fails the job, as the map refuses duplicate keys. With
     ``min_mean`` set, keys whose non-null mean is below it (or that have no
-    value) are dropped before densifying.
+    value) are dropped before densifying. With the result of ``group_axes`` as ``axis``, each
+    series gets the dates of its own group; ``keys`` must hold the columns that name the group.
     """
     keys = list(keys)
     aggs = [F.map_from_entries(F.collect_list(F.struct(date_col, value))).alias("_m")]
@@ -58,7 +64,11 @@ def align_periods(series: DataFrame, axis: Column | Sequence, keys: Sequence[str
     per_key = series.groupBy(*keys).agg(*aggs)
     if min_mean is not None:
         per_key = per_key.where(F.col("_mean") >= F.lit(float(min_mean)))
-    return per_key.withColumn("_axis", axis_column(axis)).select(
+    if isinstance(axis, DataFrame):
+        per_key = per_key.join(axis.withColumnRenamed("axis", "_axis"), [c for c in axis.columns if c != "axis"])
+    else:
+        per_key = per_key.withColumn("_axis", axis_column(axis))
+    return per_key.select(
         *keys, *carry, F.posexplode("_axis").alias("pos", date_col), "_m"
     ).select(
         *keys, *carry, F.col("pos").cast("int").alias("pos"), date_col,

@@ -1,8 +1,17 @@
+import datetime as dt
 import math
 
 import pytest
 
-from nocturne.operators.series import despike_mad, drop_dim_series, forward_slope, trailing_mean, trend_slope
+from nocturne.operators.series import (
+    align_periods,
+    despike_mad,
+    drop_dim_series,
+    forward_slope,
+    group_axes,
+    trailing_mean,
+    trend_slope,
+)
 
 
 def dense(spark, *series):
@@ -67,3 +76,13 @@ def test_forward_mean_is_missing_when_a_slope_is(spark):
     fwd = values(f, "fwd")[0]
     assert fwd[0] is None and fwd[1] is None and fwd[2] is None and fwd[3] is None
     assert math.isclose(fwd[4], 1.0)
+
+
+def test_each_group_keeps_its_own_dates(spark):
+    first, second, third = (dt.date(2020, 1, n) for n in (1, 2, 4))
+    rows = [("01001", 1, first, 1.0), ("01001", 2, third, 2.0), ("12011", 1, second, 3.0)]
+    series = spark.createDataFrame(rows, "region_code string, gx int, date date, value double")
+    dense = align_periods(series, group_axes(series, ["region_code"]), keys=["region_code", "gx"])
+    assert {tuple(r) for r in dense.collect()} == {
+        ("01001", 1, 0, first, 1.0), ("01001", 1, 1, third, None), ("01001", 2, 0, first, None), ("01001", 2, 1, third, 2.0),
+        ("12011", 1, 0, second, 3.0)}
