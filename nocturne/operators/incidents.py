@@ -166,3 +166,34 @@ def incident_recovery(incidents: DataFrame, daily: DataFrame, days: int = 7, tol
     return dated.join(found, ["region_code", "date"]).select(
         "incident_id", "region_code", "date", "before", "recovered_on",
         F.datediff("recovered_on", "date").alias("days_dark"))
+
+
+def disaster_effect(incidents: DataFrame, daily: DataFrame, before: int = 30, after: int = 60) -> DataFrame:
+    """The light of struck counties around each type of incident, beside that of counties spared at the time.
+
+    ``daily`` has region_code, date, mean_value; ``incidents`` has incident_type, region_code, date. Light is
+    ``relative`` to the county's mean over the ``before`` days before the incident. A county is spared if no
+    incident began in it from ``before`` days before to ``after`` days after. Per incident type and ``day``: the
+    number of events, their mean light, and the mean over the events of the spared counties' mean light. An event
+    needs a relative of its own and of a spared county on that day. Repeated incidents count once.
+
+    Each day of a county goes to the dates of incidents that it lies around, so groups hold at most
+    ``before + after + 1`` rows, and no incident is paired with all counties but by their days.
+    """
+    events = incidents.where("date is not null").select("incident_type", "region_code", F.col("date").alias("begin")).distinct()
+
+    def around(date: str, back: int, ahead: int):
+        return F.explode(F.sequence(F.date_sub(date, back), F.date_add(date, ahead))).alias("begin")
+
+    lit = daily.where("mean_value is not null").select("region_code", "date", "mean_value", around("date", after, before))
+    lit = lit.join(events.select("begin").distinct(), "begin", "left_semi")
+    day = F.datediff("date", "begin")
+    base = F.avg(F.when(day < 0, F.col("mean_value"))).over(Window.partitionBy("region_code", "begin"))
+    light = lit.select("region_code", "begin", day.alias("day"), "mean_value", base.alias("base")).where("base != 0")
+    light = light.select("region_code", "begin", "day", (F.col("mean_value") / F.col("base")).alias("relative"))
+
+    struck = events.select("region_code", F.col("begin").alias("struck_on")).select("region_code", around("struck_on", after, before))
+    spared = light.join(struck.distinct(), ["region_code", "begin"], "left_anti").groupBy("begin", "day").agg(
+        F.avg("relative").alias("spared"))
+    return light.join(events, ["region_code", "begin"]).join(spared, ["begin", "day"]).groupBy("incident_type", "day").agg(
+        F.count(F.lit(1)).alias("n_events"), F.avg("relative").alias("affected"), F.avg("spared").alias("spared"))

@@ -144,3 +144,11 @@ def incident_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How long after each incident the county's built-up cells were as bright as the week before."""
     incidents = inputs.read_incidents(read_table(spark, tables_dir, "incidents"))
     return inc_ops.incident_recovery(incidents, urban_radiance_trend(spark, tables_dir))
+
+
+def disaster_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the light of built-up cells changes around each type of disaster, beside counties spared at the time."""
+    path = scratch_path(spark, "urban_radiance")
+    urban_radiance_trend(spark, tables_dir).select("region_code", "date", "mean_value").write.parquet(path)
+    incidents = inputs.read_incidents(read_table(spark, tables_dir, "incidents"))
+    return inc_ops.disaster_effect(incidents, spark.read.parquet(path))

@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from nocturne.operators.incidents import disaster_light_panel, incident_recovery
+from nocturne.operators.incidents import disaster_effect, disaster_light_panel, incident_recovery
 
 START = dt.date(2020, 1, 1)
 INCIDENTS = "incident_id long, region_code string, date date"
@@ -66,3 +66,32 @@ def test_no_rows_give_no_rows(spark):
     incidents = spark.createDataFrame([], INCIDENTS)
     assert disaster_light_panel(daily, incidents).count() == 0
     assert incident_recovery(incidents, daily).count() == 0
+
+
+def test_effect_compares_struck_with_spared_counties(spark):
+    rng = random.Random(8)
+    codes = [f"0100{n}" for n in range(8)]
+    light = {(code, day(n)): rng.choice([None, 0.0, 1.0, 2.5, 4.0]) for code in codes for n in range(150) if rng.random() < 0.8}
+    light |= {(codes[7], day(n)): 0.0 for n in range(150)}
+    events = {(rng.choice(["Flood", "Fire "]), rng.choice([*codes[:5], "99999"]), day(rng.randrange(-40, 200))) for _ in range(9)}
+    struck = {(code, date) for _, code, date in events}
+
+    def relative(code, date, n):
+        base = [v for k in range(-30, 0) if (v := light.get((code, date + dt.timedelta(days=k)))) is not None]
+        value = light.get((code, date + dt.timedelta(days=n)))
+        return value / (sum(base) / len(base)) if base and sum(base) and value is not None else None
+
+    found = {}
+    for kind, code, date in events:
+        spared = [c for c in codes if not any(c == other and -30 <= (d - date).days <= 60 for other, d in struck)]
+        for n in range(-30, 61):
+            own = relative(code, date, n)
+            others = [r for c in spared if (r := relative(c, date, n)) is not None]
+            if own is not None and others:
+                found.setdefault((kind, n), []).append((own, sum(others) / len(others)))
+    want = {key: (len(v), *[pytest.approx(sum(x) / len(v)) for x in zip(*v, strict=True)]) for key, v in found.items()}
+    rows = [*events, *list(events)[:2], ("Flood", codes[6], None)]
+    got = disaster_effect(spark.createDataFrame(rows, "incident_type string, region_code string, date date"),
+                          spark.createDataFrame([(*k, v) for k, v in light.items()], "region_code string, date date, mean_value double"))
+    assert {(r[0], r[1]): tuple(r[2:]) for r in got.collect()} == want
+    assert len(want) > 100
