@@ -8,8 +8,8 @@ moved onto it, so that a polygon drawn along cell edges touches them exactly.
 Joins never pair every cell with every polygon, and no cell meets a whole outline. Each edge is
 handed to the grid rows that it crosses; a row's crossings, in order, give the spans of cells
 inside the polygon. Cells then meet spans by an equi-join on the row and a stretch of ``STRETCH``
-columns. The spans are a dimension table; Spark broadcasts it when its estimated size allows and
-shuffles otherwise.
+columns. Both sides are shuffled: Spark sizes the spans by the few polygons they come from and would
+broadcast them however many they are.
 
 Three predicates are kept apart, as they answer different questions:
 
@@ -32,7 +32,7 @@ from nocturne.session import shuffle_width
 EARTH_RADIUS = 6378137.0
 SNAP = 1e-3
 # Columns of a grid row that share a join key.
-STRETCH = 64
+STRETCH = 256
 # In cells; what is smaller is a rounding error.
 LEAST_AREA = 1e-6
 
@@ -226,7 +226,7 @@ def _meet(cells: DataFrame, spans: DataFrame, how: str) -> DataFrame:
     spans = spans.withColumnRenamed("gy", "row").alias("s")
     cells = cells.select("gx", "gy").distinct()
     stretch = F.floor(F.col("gx") / STRETCH)
-    return cells.join(spans, (F.col("gy") == F.col("s.row")) & (stretch == F.col("s.stretch"))
+    return cells.join(spans.hint("merge"), (F.col("gy") == F.col("s.row")) & (stretch == F.col("s.stretch"))
                       & F.col("gx").between(F.col("s.first"), F.col("s.last")), how)
 
 
