@@ -210,10 +210,6 @@ def border_spans(parts: DataFrame, keys: list[str]) -> DataFrame:
                       F.floor(F.greatest(above, below)).cast("int").alias("last"))
 
 
-def _blocks(lo: Column, hi: Column, size: int) -> Column:
-    return F.sequence(F.floor(lo / size).cast("long"), F.floor(hi / size).cast("long"))
-
-
 def _numbered(features: DataFrame, *keep: str) -> DataFrame:
     """Features with a number each, dealt over the tasks before they grow into edges and rows."""
     rows = features.select(*keep, "geom", F.monotonically_increasing_id().alias("feature"))

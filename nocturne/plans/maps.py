@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nocturne.functions.grid import cell_id
-from nocturne.operators import hotspots
+from nocturne.operators import hotspots, outages
 from nocturne.operators.spatial import map_vertices
 from nocturne.plans.series import read_obs
 from nocturne.plans.spatial import cells_in_mask, read_polygons, urban_radiance_trend
@@ -48,3 +48,11 @@ def decline_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
     changes.write.parquet(path)
     scored = hotspots.hotspots(spark.read.parquet(path))
     return scored.select(cell_id("gx", "gy").alias("xy_id"), "*")
+
+
+def outage_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When and where built-up cells lost more than half their usual light together, and how much."""
+    dark = outages.dark_cell_days(read_obs(spark, tables_dir), cells_in_mask(spark, tables_dir))
+    path = scratch_path(spark, "dark_cell_days")
+    dark.write.parquet(path)
+    return outages.outages(spark.read.parquet(path))
