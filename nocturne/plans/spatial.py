@@ -121,13 +121,18 @@ def incident_radiance_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("incident_id", "region_code", "date", "before", "after", "ratio")
 
 
-def urban_membership(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(region_code, gx, gy) for the built-up cells among those of ``membership``."""
-    cells = distinct_cells(read_obs(spark, tables_dir))
+def place_urban(cells: DataFrame, tables_dir: str) -> DataFrame:
+    """(region_code, gx, gy) for the built-up ones of ``cells``."""
+    spark = cells.sparkSession
     urban = geo.cells_in_mask(cells, read_table(spark, tables_dir, "builtup").select("geom"))
     return geo.clip_to_regions(urban.select("gx", "gy").distinct(), _polygons(spark, tables_dir))
 
 
+def urban_membership(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(region_code, gx, gy) for the built-up cells among those of ``membership``."""
+    return place_urban(distinct_cells(read_obs(spark, tables_dir)), tables_dir)
+
+
 def urban_radiance_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean valid radiance per county and day over the county's built-up cells."""
     series = masked_series(read_obs(spark, tables_dir), keep=())

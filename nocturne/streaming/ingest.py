@@ -17,6 +17,7 @@ grow many.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -36,9 +37,9 @@ def _upsert(table_dir: str):
     return write_batch
 
 
-def start_ingest(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
+def start_stream(spark: SparkSession, source_dir: str, write_batch: Callable[[DataFrame, int], None], checkpoint_dir: str,
                  files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Start the ingest stream from ``source_dir`` into ``table_dir``.
+    """Hand the decoded pixels that arrive in ``source_dir`` to ``write_batch``, with the number of their batch.
 
     Files are taken oldest first, ``files_per_batch`` per micro-batch. With
     ``available_now`` the query stops once everything present has been
@@ -52,11 +53,17 @@ def start_ingest(spark: SparkSession, source_dir: str, table_dir: str, checkpoin
         .parquet(source_dir)
         .select(*KEY, *ROW)
     )
-    writer = stream.writeStream.foreachBatch(_upsert(table_dir)).option("checkpointLocation", checkpoint_dir)
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def start_ingest(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
+                 files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+    """Start the ingest stream from ``source_dir`` into ``table_dir``; see ``start_stream``."""
+    return start_stream(spark, source_dir, _upsert(table_dir), checkpoint_dir, files_per_batch, available_now)
+
+
 def read_observation_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The cell-day table: for each (gx, gy, date) the row of the smallest granule path."""
     batches = spark.read.parquet(table_dir).drop("batch_id")
