@@ -49,6 +49,15 @@ def test_wide_csv_round_trip_with_byte_order_mark(spark, tmp_path):
     assert ("a", D[0], 1.5) in back and ("b", D[0], None) in back and len(back) == 6
 
 
+def test_wide_series_parse_headers_once_and_fields_without_patterns(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('\ufeff"xy_id","2017-01-01",2017-01-02\n"a","1.5",""\nb,,2\nc,3\n', encoding="utf-8")
+    rows = read_wide_series(spark, [str(tmp_path / "a.csv")])
+    assert sorted(map(tuple, rows.collect()), key=lambda r: r[:2]) == [
+        ("a", D[0], 1.5), ("a", D[1], None), ("b", D[0], None), ("b", D[1], 2.0), ("c", D[0], 3.0), ("c", D[1], None)]
+    # The one pattern takes off the byte-order mark, in the branch of the headers and in that of the lines.
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace(") <= 2
+
+
 def test_wide_csv_keeps_spaces_around_keys(spark, tmp_path):
     # Made-up county names that differ only by a trailing space are two keys.
     wide = spark.createDataFrame([("Ash ", "01001", 1), ("Ash", "01001", 0), (" Elm", "02002", 1)],
