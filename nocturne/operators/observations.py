@@ -85,19 +85,32 @@ def masked_series(obs: DataFrame, factor: float = RADIANCE_SCALE, partition: boo
     return scale_radiance(one, factor).select(*CELL, "date", "granule", *keep, "value")
 
 
+def with_version(obs: DataFrame) -> DataFrame:
+    """Replace ``granule`` by ``version``: its rank among the granule paths of the same date.
+
+    Ranks order a cell's rows of one day as the paths do, but are small and of fixed size, so that
+    later steps neither shuffle nor sort the paths. The list of granules is broadcast; it has one
+    row per file of the archive, however many pixels those hold.
+    """
+    ranks = obs.select("date", "granule").distinct().select(
+        F.col("date").alias("_date"), F.col("granule").alias("_granule"),
+        F.row_number().over(Window.partitionBy("date").orderBy("granule")).alias("version"))
+    same = F.col("date").eqNullSafe(F.col("_date")) & F.col("granule").eqNullSafe(F.col("_granule"))
+    return obs.join(F.broadcast(ranks), same).drop("_date", "_granule", "granule")
+
+
 def zonal_mean(obs: DataFrame, factor: float = RADIANCE_SCALE) -> DataFrame:
     """Mean valid radiance per cell and day over all granule versions.
 
     Zones are single cells. Exact repeats count once; ``n_obs`` is the number
     of distinct valid rows used and ``value`` is NULL when none passes.
     """
-    rows = by_cell(obs.select(*CELL, "date", "granule", *FLAG_COLUMNS)).dropDuplicates(
-        [*CELL, "date", "granule"]
-    )
-    ok = valid_flag()
-    return rows.groupBy(*CELL, "date").agg(
-        F.avg(F.when(ok, radiance("dn", factor))).alias("value"),
-        F.count_if(ok).alias("n_obs"),
+    rows = with_version(obs.select(*CELL, "date", "granule", *FLAG_COLUMNS)).select(
+        *CELL, "date", "version", F.when(valid_flag(), F.col("dn")).alias("dn"))
+    once = by_cell(rows).dropDuplicates([*CELL, "date", "version"])
+    return once.groupBy(*CELL, "date").agg(
+        F.avg(radiance("dn", factor)).alias("value"),
+        F.count("dn").alias("n_obs"),
     )
 
 
