@@ -99,6 +99,21 @@ def with_version(obs: DataFrame) -> DataFrame:
     return obs.join(F.broadcast(ranks), same).drop("_date", "_granule", "granule")
 
 
+def daily_radiance(obs: DataFrame, factor: float = RADIANCE_SCALE) -> DataFrame:
+    """``gx``, ``gy``, ``date`` and ``value`` of ``masked_series``, for jobs that need no more of each row.
+
+    Version, count and mask are packed into one number, so that the smallest one is the row of the
+    smallest granule path, and the days are aggregated by hashing instead of sorting.
+    """
+    count = F.coalesce(F.col("dn").cast("long") + (1 << 31) + 1, F.lit(0))
+    packed = F.col("version").cast("long") * (1 << 34) + count * 2 + F.when(valid_flag(), 0).otherwise(1)
+    rows = by_cell(with_version(obs.select(*CELL, "date", "granule", *FLAG_COLUMNS)).select(
+        *CELL, "date", packed.alias("_row")))
+    first = rows.groupBy(*CELL, "date").agg(F.min("_row").alias("_row"))
+    dn = F.floor(F.col("_row") % (1 << 34) / 2) - (1 << 31) - 1
+    return first.select(*CELL, "date", F.when(F.col("_row") % 2 == 0, radiance(dn, factor)).alias("value"))
+
+
 def zonal_mean(obs: DataFrame, factor: float = RADIANCE_SCALE) -> DataFrame:
     """Mean valid radiance per cell and day over all granule versions.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from nocturne.functions.grid import cell_id
-from nocturne.operators.observations import masked_series
+from nocturne.operators.observations import daily_radiance
 from nocturne.operators.series import (
     align_periods,
     despike_mad,
@@ -31,8 +31,7 @@ def read_obs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dense_series(obs: DataFrame, min_mean: float | None = None, axis=None) -> DataFrame:
     """Masked series on the observed axis; optionally only lit cells."""
     axis = observed_axis(obs) if axis is None else axis
-    series = masked_series(obs, keep=())
-    return align_periods(series, axis, min_mean=min_mean)
+    return align_periods(daily_radiance(obs), axis, min_mean=min_mean)
 
 
 def clean_cells(obs: DataFrame, min_mean: float = 0.5, k: float = 5.0, window: int = 7,
@@ -56,7 +55,7 @@ def align_periods_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def series_mean_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean radiance of each cell over its non-null values."""
-    stats = series_mean(masked_series(read_obs(spark, tables_dir), keep=()))
+    stats = series_mean(daily_radiance(read_obs(spark, tables_dir)))
     return stats.select(cell_id().alias("xy_id"), "gx", "gy", "mean_value", "n_valid", "n_dates")
 
 

@@ -1,10 +1,10 @@
-"""Rows of several granule versions: the means, without moving the paths."""
+"""Rows of several granule versions: the daily choice and the means, without moving the paths."""
 
 import datetime as dt
 
 import pytest
 
-from nocturne.operators.observations import zonal_mean
+from nocturne.operators.observations import daily_radiance, masked_series, zonal_mean
 
 DAY = dt.date(2017, 1, 1)
 # Made-up observations: two versions of a day, an exact repeat, a fill value, a masked and a negative count.
@@ -29,3 +29,10 @@ def test_zonal_mean_counts_repeats_once_and_moves_no_paths(obs):
     got = {(r.gx, r.date): (r.value, r.n_obs) for r in zonal_mean(obs).collect()}
     assert got[1, DAY] == (1.5, 2) and got[2, DAY] == (7 * 0.1, 1) and got[3, DAY] == (None, 0)
     assert "granule" not in _later_steps(zonal_mean(obs))
+
+
+def test_daily_radiance_is_that_of_the_smallest_path_and_moves_no_paths(obs):
+    key = lambda r: str(tuple(r))
+    want = masked_series(obs, keep=()).select("gx", "gy", "date", "value").collect()
+    assert sorted(daily_radiance(obs).collect(), key=key) == sorted(want, key=key)
+    assert "granule" not in _later_steps(daily_radiance(obs))
