@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nocturne.operators.changepoint_model import decompose
-from nocturne.session import shuffle_width
+from nocturne.session import data_width
 
 FIT_FIELDS = [
     T.StructField("dates", T.ArrayType(T.DateType())),
@@ -77,10 +77,10 @@ def decompose_series(series: DataFrame, keys: Sequence[str] = ("gx", "gy"), orde
     per position and fit metrics (the ``fits`` table), one row per series."""
     keys = list(keys)
     # Fitting costs far more per row than moving the rows, so the series are
-    # hashed by cell into the full shuffle width; adaptive execution would
+    # hashed by cell into a width that grows with the input; adaptive execution would
     # otherwise merge them by bytes into a few tasks. The grouping below reuses
     # this partitioning and adds no shuffle of its own.
-    src = series.select(*keys, order, date_col, value).repartition(shuffle_width(series.sparkSession), *keys)
+    src = series.select(*keys, order, date_col, value).repartition(data_width(series), *keys)
     key_fields = [src.schema[k] for k in keys]
     schema = T.StructType(key_fields + FIT_FIELDS)
     params = dict(min_sep=min_sep, max_order=max_order, period=period)

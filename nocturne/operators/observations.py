@@ -25,7 +25,7 @@ from nocturne.functions.grid import (
     is_valid_observation,
     radiance,
 )
-from nocturne.session import shuffle_width
+from nocturne.session import data_width
 
 CELL = ("gx", "gy")
 FLAG_COLUMNS = ("dn", "quality_flag", "cloud_mask", "snow_flag")
@@ -52,9 +52,10 @@ def by_cell(df: DataFrame) -> DataFrame:
     """Hash rows by cell so that per-day and per-series steps share one shuffle.
 
     The width is explicit: the steps after it (windows, model fits) cost far
-    more per row than the shuffle moves, so it must not be merged by size.
+    more per row than the shuffle moves, so it must not be merged by size. It grows
+    with the input, so that those steps sort in memory.
     """
-    return df.repartition(shuffle_width(df.sparkSession), *CELL)
+    return df.repartition(data_width(df), *CELL)
 
 
 def first_version(obs: DataFrame, keep=("tile_id",) + FLAG_COLUMNS, partition: bool = True) -> DataFrame:

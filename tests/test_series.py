@@ -1,8 +1,11 @@
 import datetime as dt
 import math
+import os
 
 import pytest
 
+from nocturne import session
+from nocturne.operators.observations import by_cell
 from nocturne.operators.series import (
     align_periods,
     despike_mad,
@@ -12,6 +15,7 @@ from nocturne.operators.series import (
     trailing_mean,
     trend_slope,
 )
+from nocturne.sources.tables import read_table
 
 
 def dense(spark, *series):
@@ -86,3 +90,13 @@ def test_each_group_keeps_its_own_dates(spark):
     assert {tuple(r) for r in dense.collect()} == {
         ("01001", 1, 0, first, 1.0), ("01001", 1, 1, third, None), ("01001", 2, 0, first, None), ("01001", 2, 1, third, 2.0),
         ("12011", 1, 0, second, 3.0)}
+
+
+def test_partitions_do_not_grow_with_the_table(spark, sf0001, monkeypatch):
+    obs = read_table(spark, sf0001, "pixel_obs")
+    assert by_cell(obs).rdd.getNumPartitions() == session.shuffle_width(spark)
+    size = os.path.getsize(os.path.join(sf0001, "pixel_obs.parquet"))
+    monkeypatch.setattr(session, "PARTITION_BYTES", size // 10)
+    assert by_cell(obs).rdd.getNumPartitions() >= 10
+    made_up = spark.createDataFrame([(1, 2)], "gx int, gy int")
+    assert by_cell(made_up).rdd.getNumPartitions() == session.shuffle_width(spark)
