@@ -15,7 +15,6 @@ from nocturne.operators.series import (
     trailing_mean,
     trend_slope,
 )
-from nocturne.sources.tables import read_table
 
 
 def dense(spark, *series):
@@ -92,11 +91,13 @@ def test_each_group_keeps_its_own_dates(spark):
         ("12011", 1, 0, second, 3.0)}
 
 
-def test_partitions_do_not_grow_with_the_table(spark, sf0001, monkeypatch):
-    obs = read_table(spark, sf0001, "pixel_obs")
-    assert by_cell(obs).rdd.getNumPartitions() == session.shuffle_width(spark)
-    size = os.path.getsize(os.path.join(sf0001, "pixel_obs.parquet"))
+def test_partitions_do_not_grow_with_the_table(spark, tmp_path, monkeypatch):
+    made_up = spark.range(5000).selectExpr("int(id) as gx", "int(id % 7) as gy")
+    made_up.write.parquet(str(tmp_path / "cells"))
+    cells = spark.read.parquet(str(tmp_path / "cells"))
+    assert by_cell(cells).rdd.getNumPartitions() == session.shuffle_width(spark)
+    size = sum(os.path.getsize(f) for f in (tmp_path / "cells").glob("*.parquet"))
     monkeypatch.setattr(session, "PARTITION_BYTES", size // 10)
-    assert by_cell(obs).rdd.getNumPartitions() >= 10
-    made_up = spark.createDataFrame([(1, 2)], "gx int, gy int")
-    assert by_cell(made_up).rdd.getNumPartitions() == session.shuffle_width(spark)
+    assert by_cell(cells).rdd.getNumPartitions() >= 10
+    unsized = spark.createDataFrame([(1, 2)], "gx int, gy int")
+    assert by_cell(unsized).rdd.getNumPartitions() == session.shuffle_width(spark)
