@@ -1,10 +1,9 @@
 """Change-point decomposition as a Spark job, and candidate selection.
 
-``decompose_series`` groups the dense, cleaned series by cell and fits each
-group with the NumPy kernel in ``changepoint_model`` inside an Arrow-batched
-``applyInPandas``; a group is one series, bounded by the axis length. When the
-input is already hashed by cell (as the cleaning windows leave it) the grouping
-adds no shuffle. A series whose fit fails is kept as a row with ``error`` set,
+``decompose_series`` hashes and sorts the dense, cleaned series by cell and fits
+them with the NumPy kernel in ``changepoint_model`` inside ``mapInArrow``, many
+at once; a task holds SERIES_ROWS rows at a time, or one series if that is longer.
+A series whose fit fails is kept as a row with ``error`` set,
 so one bad series never stops the rest; ``split_failures`` separates them.
 
 Everything after the fit works on the ``fits`` rows (one per series, arrays
@@ -13,15 +12,16 @@ along the axis) and is row-local.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
-from nocturne.operators.changepoint_model import decompose
+from nocturne.operators.changepoint_model import decompose_all
 from nocturne.session import data_width
 
 FIT_FIELDS = [
@@ -39,33 +39,93 @@ FIT_FIELDS = [
 ]
 
 
-def _finite_or_none(v: float):
-    return float(v) if v is not None and np.isfinite(v) else None
-
-
-def _array(a) -> list:
-    return [float(x) if np.isfinite(x) else None for x in a]
-
-
-def _fit_group(keys: Sequence[str], order: str, value: str, date_col: str, params: dict):
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order)
-        out = {k: [pdf[k].iloc[0]] for k in keys}
-        vals = pd.to_numeric(pdf[value], errors="coerce").to_numpy(dtype=float)
-        out["dates"] = [list(pdf[date_col])]
-        out["n_obs"] = [int(np.isfinite(vals).sum())]
-        try:
-            f = decompose(vals, **params)
-            out.update(
-                trend=[_array(f.trend)], slope=[_array(f.slope)], fitted=[_array(f.fitted)],
-                candidates=[[float(c) for c in f.candidates]], cp_occ=[_array(f.cp_occ)],
-                r2=[_finite_or_none(f.r2)], rmse=[_finite_or_none(f.rmse)],
-                mape=[_finite_or_none(f.mape)], error=[None],
-            )
-        except Exception as exc:  # the series is quarantined, the job goes on
-            out.update(trend=[None], slope=[None], fitted=[None], candidates=[None], cp_occ=[None],
-                       r2=[None], rmse=[None], mape=[None], error=[f"{type(exc).__name__}: {exc}"])
-        return pd.DataFrame(out)
+# Rows that a task gathers before it fits the series in them side by side.
+SERIES_ROWS = 1 << 16
+
+
+def _starts(table: pa.Table, keys: Sequence[str]) -> np.ndarray:
+    """The row at which each series begins, in a table sorted by the keys."""
+    new = np.zeros(table.num_rows, dtype=bool)
+    new[:1] = True
+    for k in keys:
+        code = table[k].combine_chunks().dictionary_encode("encode").indices.to_numpy()
+        new[1:] |= code[1:] != code[:-1]
+    return np.flatnonzero(new)
+
+
+def _whole_series(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:
+    """Tables of whole series from batches that end anywhere."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.num_rows
+        if size >= SERIES_ROWS:
+            table = pa.Table.from_batches(held)
+            last = int(_starts(table, keys)[-1])
+            if last:
+                yield table.slice(0, last)
+            held, size = table.slice(last).to_batches(), size - last
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _numbers(values) -> pa.Array:
+    """Numbers as Arrow has them, null where they are not finite."""
+    values = np.asarray(values, dtype=float)
+    return pa.array(values, mask=~np.isfinite(values))
+
+
+def _lists(arrays: Sequence[np.ndarray]) -> pa.Array:
+    offsets = np.cumsum([0, *map(len, arrays)])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), _numbers(np.concatenate(arrays)))
+
+
+def _fitted(values: np.ndarray, params: dict) -> dict[str, pa.Array]:
+    """The fields of the fits of several series of one length."""
+    fits = decompose_all(values, **params)
+    lists = {f: _lists([getattr(fit, f) for fit in fits]) for f in ("trend", "slope", "fitted", "candidates", "cp_occ")}
+    return lists | {f: _numbers([getattr(fit, f) for fit in fits]) for f in ("r2", "rmse", "mape")}
+
+
+def _fit_series(keys: Sequence[str], date_col: str, value: str, params: dict):
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_series(batches, keys):
+            starts = _starts(table, keys)
+            lengths = np.diff(starts, append=table.num_rows)
+            values = table[value].to_numpy().astype(float)
+            n_obs = np.add.reduceat(np.isfinite(values), starts, dtype=np.int32)
+            dates = table[date_col].combine_chunks()
+
+            def rows(some: np.ndarray, found: dict[str, pa.Array], error: str | None) -> pa.RecordBatch:
+                size = int(lengths[some[0]])
+                at = starts[some, None] + np.arange(size)
+                fields = {k: table[k].take(pa.array(starts[some])).combine_chunks() for k in keys}
+                fields["dates"] = pa.ListArray.from_arrays(
+                    pa.array(np.arange(some.size + 1) * size, pa.int32()), dates.take(pa.array(at.ravel())))
+                fields |= {"n_obs": pa.array(n_obs[some]), "error": pa.array([error] * some.size, pa.string())} | found
+                kinds = {f.name: to_arrow_type(f.dataType) for f in FIT_FIELDS}
+                names = [*keys, *kinds]
+                return pa.RecordBatch.from_arrays(
+                    [fields[n] if n in fields else pa.nulls(some.size, kinds[n]) for n in names], names)
+
+            for size in np.unique(lengths):
+                same = np.flatnonzero(lengths == size)
+                empty, some = same[n_obs[same] == 0], same[n_obs[same] > 0]
+                if empty.size:
+                    yield rows(empty, {}, "ValueError: series has no values")
+                if not some.size:
+                    continue
+                matrix = values[starts[some, None] + np.arange(size)]
+                try:
+                    yield rows(some, _fitted(matrix, params), None)
+                except Exception:  # the series at fault is quarantined, the job goes on
+                    for k, one in enumerate(some):
+                        found, error = {}, None
+                        try:
+                            found = _fitted(matrix[k:k + 1], params)
+                        except Exception as exc:
+                            error = f"{type(exc).__name__}: {exc}"
+                        yield rows(some[k:k + 1], found, error)
 
     return fit
 
@@ -78,13 +138,13 @@ def decompose_series(series: DataFrame, keys: Sequence[str] = ("gx", "gy"), orde
     keys = list(keys)
     # Fitting costs far more per row than moving the rows, so the series are
     # hashed by cell into a width that grows with the input; adaptive execution would
-    # otherwise merge them by bytes into a few tasks. The grouping below reuses
-    # this partitioning and adds no shuffle of its own.
-    src = series.select(*keys, order, date_col, value).repartition(data_width(series), *keys)
+    # otherwise merge them by bytes into a few tasks.
+    src = series.select(*keys, order, date_col, F.col(value).try_cast("double").alias(value))
+    src = src.repartition(data_width(series), *keys).sortWithinPartitions(*keys, order)
     key_fields = [src.schema[k] for k in keys]
     schema = T.StructType(key_fields + FIT_FIELDS)
     params = dict(min_sep=min_sep, max_order=max_order, period=period)
-    return src.groupBy(*keys).applyInPandas(_fit_group(keys, order, value, date_col, params), schema)
+    return src.mapInArrow(_fit_series(keys, date_col, value, params), schema)
 
 
 def split_failures(fits: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -5,6 +5,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from nocturne.functions.grid import cell_id
@@ -164,3 +165,28 @@ def test_model_stores_take_each_series_once(spark, tmp_path):
     stored = spark.read.parquet(trend_store)
     assert stored.count() == 8
     assert sorted(r["trend"] for r in stored.collect()) == [4.0, 4.0, 4.0, 10.0, 10.0, 10.0, 10.0, 10.0]
+
+
+def test_series_are_fitted_side_by_side_as_they_are_alone(monkeypatch):
+    dice = np.random.default_rng(6)
+    lengths = [T] * 40 + [T // 2] * 5
+    series = [np.where(np.arange(n) < dice.integers(n), 30.0, 10.0) + dice.normal(0, 0.5, n) for n in lengths]
+    series[3][:] = np.nan
+    series[4][::7] = np.nan
+    rows = pd.DataFrame([(k, dt.date(2017, 1, 1) + dt.timedelta(days=p), v)
+                         for k, y in enumerate(series) for p, v in enumerate(y)], columns=["gx", "date", "value"])
+    sizes, fit_all = [], cp.decompose_all
+    monkeypatch.setattr(cp, "decompose_all", lambda values, **params: sizes.append(len(values)) or fit_all(values, **params))
+    # The batches end inside of series.
+    batches = pa.Table.from_pandas(rows, preserve_index=False).to_batches(max_chunksize=501)
+    out = pa.Table.from_batches(cp._fit_series(["gx"], "date", "value", {})(iter(batches))).to_pylist()
+    assert sorted(sizes) == [5, 39]
+    assert sorted(r["gx"] for r in out) == list(range(45))
+    for r in out:
+        assert len(r["dates"]) == lengths[r["gx"]]
+        if r["gx"] == 3:
+            assert r["error"] == "ValueError: series has no values" and r["trend"] is None
+        else:
+            alone = decompose(series[r["gx"]])
+            assert r["error"] is None and r["n_obs"] == np.isfinite(series[r["gx"]]).sum()
+            assert np.allclose(r["cp_occ"], alone.cp_occ, atol=1e-9) and np.allclose(r["trend"], alone.trend)
