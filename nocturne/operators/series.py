@@ -96,12 +96,12 @@ def drop_dim_series(dense: DataFrame, keys: Sequence[str] = ("gx", "gy"), value:
     return dense.withColumn("_mean", mean).where(F.col("_mean") >= F.lit(float(min_mean))).drop("_mean")
 
 
-def _median(arr: Column) -> Column:
-    """Median of a non-empty array of doubles; even sizes average the middle two."""
-    s = F.array_sort(arr)
-    n = F.size(s)
-    lo = F.element_at(s, F.floor((n + 1) / 2).cast("int"))
-    hi = F.element_at(s, F.floor(n / 2).cast("int") + 1)
+def _median(values: Sequence[Column], n: Column) -> Column:
+    """Median of the ``n`` doubles among ``values`` that are not null; even counts average the middle two."""
+    s = F.sort_array(F.array(*values))  # nulls come first
+    start = F.lit(len(values)) - n
+    lo = F.get(s, start + F.floor((n - 1) / 2).cast("int"))
+    hi = F.get(s, start + F.floor(n / 2).cast("int"))
     return (lo + hi) / F.lit(2.0)
 
 
@@ -123,20 +123,19 @@ def despike_mad(dense: DataFrame, keys: Sequence[str] = ("gx", "gy"), order: str
     """
     w = Window.partitionBy(*keys).orderBy(order)
     v = F.col(value)
-    ring: list[Column] = []
-    choice = None
+    near = [f"_nb{off}" for off in range(-max_offset, max_offset + 1) if off]
+    out = dense.withColumns({c: F.lag(v, -int(c[3:])).over(w) for c in near})
+    n = F.lit(0)
     for off in range(1, max_offset + 1):
-        ring += [F.lag(v, off).over(w), F.lead(v, off).over(w)]
-        arr = F.array_compact(F.array(*ring))
-        cond = F.size(arr) >= min_valid
-        choice = F.when(cond, arr) if choice is None else choice.when(cond, arr)
-    out = dense.withColumn("_nb", choice)
-    m = _median(F.col("_nb"))
-    out = out.withColumn("_m", m)
-    mad = _median(F.transform(F.col("_nb"), lambda x: F.abs(x - F.col("_m"))))
-    spike = F.col("_nb").isNotNull() & (mad > 0) & (F.abs(v - F.col("_m")) > F.lit(float(k)) * mad)
-    return out.withColumn(value, F.when(v.isNotNull() & spike, F.lit(None).cast("double")).otherwise(v)) \
-        .drop("_nb", "_m")
+        # Once there are enough neighbours, those further away count as missing.
+        pair = {c: F.when(n < min_valid, F.col(c)) for c in (f"_nb{-off}", f"_nb{off}")}
+        more = sum((F.col(c).isNotNull().cast("int") for c in pair), F.lit(0))
+        out = out.withColumns(pair | {"_n": n + F.when(n < min_valid, more).otherwise(0)})
+        n = F.col("_n")
+    out = out.withColumn("_m", F.when(n >= min_valid, _median([F.col(c) for c in near], n)))
+    out = out.withColumn("_mad", _median([F.abs(F.col(c) - F.col("_m")) for c in near], n))
+    spike = (F.col("_mad") > 0) & (F.abs(v - F.col("_m")) > F.lit(float(k)) * F.col("_mad"))
+    return out.withColumn(value, F.when(~F.coalesce(spike, F.lit(False)), v)).drop(*near, "_n", "_m", "_mad")
 
 
 def trailing_mean(dense: DataFrame, keys: Sequence[str] = ("gx", "gy"), order: str = "pos",

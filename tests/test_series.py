@@ -53,6 +53,11 @@ def test_despike_only_blanks_values(spark):
         assert not (a is None and b is not None)
 
 
+def test_despike_compiles_to_plain_expressions(spark):
+    plan = despike_mad(dense(spark, [1, 2, 3]))._jdf.queryExecution().optimizedPlan().toString()
+    assert "lambda" not in plan
+
+
 def test_trailing_mean_fills_short_gaps(spark):
     got = values(trailing_mean(dense(spark, [1, N, 3, N, N, N, N, N, N, N])))[0]
     assert got == [1, 1, 2, 2, 2, 2, 2, 3, 3, None]
