blackout_alerts: drop rows of unwatched cells before sorting a batch

Symptom: taking a large batch of observations into the alerts spilled to disk, before and after its shuffle.
Evidence: to keep one granule version per cell and day, every row of the batch was sorted twice with its granule path, and only then were the rows outside built-up areas dropped. The event log of 36M observations (local[8], 4 GB heap, 12 shuffle partitions) shows all of the spill in these two stages.
Fix: hash the batch by cell once, over as many partitions as its size needs, and keep the rows of watched cells before choosing the version. The list of cells is hashed, so the batch is not sorted for that join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2038 -> 1765 s, shuffle 6.88 -> 5.09 GB, spill 0.36 -> 0.00 GB, read 9.62 -> 9.61 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 906 -> 537 MB; at 6 GB of input CPU 10530 -> 8212 s, shuffle 43.89 -> 31.70 GB, spill 18.43 -> 0.07 GB, read 58.38 -> 57.92 GB, longest task 58 -> 24 s, peak JVM execution memory of a task 1778 -> 1045 MB; with hot keys, at 1 GB of input CPU 2130 -> 2308 s, shuffle 6.88 -> 5.11 GB, spill 0.36 -> 0.00 GB, read 9.57 -> 9.55 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 906 -> 537 MB.

@@ -29,6 +29,9 @@ from nocturne.session import data_width
 
 CELL = ("gx", "gy")
 FLAG_COLUMNS = ("dn", "quality_flag", "cloud_mask", "snow_flag")
+# Bytes of input files for each partition whose rows are sorted with their granule paths. The paths compress
+# well in files, but each sorted row holds its own in full.
+PATH_PARTITION_BYTES = 4 << 20
 
 
 def valid_flag(max_cloud: int = 1, fill_value: int | None = FILL_DN) -> Column:

@@ -84,14 +84,14 @@ def shuffle_width(spark: SparkSession) -> int:
         return spark.sparkContext.defaultParallelism
 
 
-def data_width(df: DataFrame) -> int:
-    """``shuffle_width``, or more where the files behind ``df`` hold over PARTITION_BYTES for each partition.
+def data_width(df: DataFrame, partition_bytes: int | None = None) -> int:
+    """``shuffle_width``, or more where the files behind ``df`` hold over ``partition_bytes`` for each partition.
 
-    With a fixed width the partitions of a growing table outgrow the memory of their tasks, and every
-    sort and aggregation on them spills to disk.
+    Without ``partition_bytes`` it is PARTITION_BYTES. With a fixed width the partitions of a growing table
+    outgrow the memory of their tasks, and every sort and aggregation on them spills to disk.
     """
     leaves = df._jdf.queryExecution().analyzed().collectLeaves()
     sizes = [int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.length())]
     # Rows that come from no file have no known size; Spark takes the largest number for it.
     known = sum(size for size in sizes if size < 1 << 60)
-    return max(shuffle_width(df.sparkSession), -(-known // PARTITION_BYTES))
+    return max(shuffle_width(df.sparkSession), -(-known // (partition_bytes or PARTITION_BYTES)))

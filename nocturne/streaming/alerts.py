@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from nocturne.functions.grid import is_valid_observation
 from nocturne.operators.observations import CELL, FLAG_COLUMNS, distinct_cells, first_version
 from nocturne.sinks.common import read_partitioned
-from nocturne.streaming.ingest import start_stream
+from nocturne.streaming.ingest import batch_by_cell, start_stream
 
 CELLS = "gx int, gy int, region_code string, batch_id bigint"
 ROWS = ("gx int, gy int, region_code string, date date, granule string, dn int, quality_flag int, cloud_mask int, "
@@ -64,6 +64,16 @@ def _changes(rows: DataFrame, batch_id: int, share: float, least: float) -> Data
     ).where("cells <> 0 or dark <> 0")
 
 
+def watched_rows(batch: DataFrame, watched: DataFrame) -> DataFrame:
+    """The counting row of each watched cell and day of a batch, with the cell's county.
+
+    Rows of other cells are dropped before any are sorted. The list of cells is hashed for that, as a merge
+    would sort the whole batch.
+    """
+    rows = batch_by_cell(batch).join(watched.select(*CELL).hint("shuffle_hash"), list(CELL), "left_semi")
+    return first_version(rows, keep=FLAG_COLUMNS, partition=False).join(watched, list(CELL))
+
+
 def update_alerts(batch: DataFrame, batch_id: int, alerts_dir: str, place: Callable[[DataFrame], DataFrame],
                   share: float = 0.5, least: float = 5.0) -> None:
     """Take the observations of one batch into the alerts.
@@ -81,7 +91,7 @@ def update_alerts(batch: DataFrame, batch_id: int, alerts_dir: str, place: Calla
     watched = _read(spark, alerts_dir, "cells", CELLS).where((F.col("batch_id") <= batch_id) & F.col("region_code").isNotNull())
 
     month = F.year("date") * 12 + F.month("date")
-    arrived = first_version(batch, keep=FLAG_COLUMNS, partition=False).join(watched.drop("batch_id"), list(CELL))
+    arrived = watched_rows(batch, watched.drop("batch_id"))
     _write(arrived.withColumn("month", month), alerts_dir, "rows", batch_id, "month")
 
     rows = _read(spark, alerts_dir, "rows", ROWS).where(F.col("batch_id") <= batch_id)

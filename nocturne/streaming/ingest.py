@@ -22,13 +22,23 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from nocturne.operators.observations import FLAG_COLUMNS, first_version
+from nocturne.operators.observations import CELL, FLAG_COLUMNS, PATH_PARTITION_BYTES, first_version
+from nocturne.session import data_width, shuffle_width
 
 KEY = ("gx", "gy", "date")
 ROW = ("granule", "tile_id") + FLAG_COLUMNS
 OUTPUT = ("gx", "gy", "date", "granule", "tile_id", "dn", "quality_flag", "cloud_mask", "snow_flag")
 
 
+def batch_by_cell(batch: DataFrame) -> DataFrame:
+    """Hash the rows of a micro-batch by cell, over as many partitions as its size needs.
+
+    The partitions of a small batch may still be merged, so that it does not leave many small files.
+    """
+    width = data_width(batch, PATH_PARTITION_BYTES)
+    return batch.repartition(width, *CELL) if width > shuffle_width(batch.sparkSession) else batch.repartition(*CELL)
+
+
 def _upsert(table_dir: str):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         best = first_version(batch, keep=ROW, partition=False)

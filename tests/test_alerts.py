@@ -1,12 +1,13 @@
 """Blackout alerts over batches in any order, with late rows, repeats and restarts."""
 
+import datetime as dt
 import os
 
 import duckdb
 from pyspark.sql import functions as F
 
 from nocturne.plans.series import read_obs
-from nocturne.streaming.alerts import alert_history, read_alerts, start_alerts, update_alerts
+from nocturne.streaming.alerts import alert_history, read_alerts, start_alerts, update_alerts, watched_rows
 
 COUNTIES = 7
 
@@ -67,3 +68,17 @@ def test_stream_resumes_after_a_stop(spark, sf0001, tmp_path):
         obs.where(f"year(ingested_at) {years}").coalesce(1).write.parquet(os.path.join(source, name))
         start_alerts(spark, source, alerts, checkpoint, _place).awaitTermination()
     assert _rows(read_alerts(spark, alerts)) == _expected(os.path.join(sf0001, "pixel_obs.parquet"))
+
+
+def test_rows_of_other_cells_are_dropped_before_any_are_sorted(spark):
+    day = dt.date(2017, 1, 1)
+    # Made-up rows: two versions of one cell-day, a repeat, a cell that is not watched and one without a place.
+    cells = [(1, 1, "b", 7), (1, 1, "a", 5), (1, 1, "a", 5), (2, 1, "a", 3), (None, 1, "a", 3)]
+    batch = spark.createDataFrame([(gx, gy, day, granule, dn, 0, 0, 0) for gx, gy, granule, dn in cells],
+                                  "gx int, gy int, date date, granule string, dn int, quality_flag int, cloud_mask int, snow_flag int")
+    watched = spark.createDataFrame([(1, 1, "01001"), (1, 1, "01003"), (9, 9, "01001")], "gx int, gy int, region_code string")
+    found = watched_rows(batch, watched)
+    assert sorted((r.region_code, r.gx, r.gy, r.granule, r.dn) for r in found.collect()) == [
+        ("01001", 1, 1, "a", 5), ("01003", 1, 1, "a", 5)]
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert plan.rindex("Aggregate") < plan.index("LeftSemi") and "SortMergeJoin" not in plan[plan.rindex("Aggregate"):]
