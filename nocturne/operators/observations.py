@@ -51,14 +51,14 @@ def scale_radiance(obs: DataFrame, factor: float = RADIANCE_SCALE, max_cloud: in
     return obs.withColumn("value", F.when(valid_flag(max_cloud, fill_value), radiance("dn", factor)))
 
 
-def by_cell(df: DataFrame) -> DataFrame:
+def by_cell(df: DataFrame, partition_bytes: int | None = None) -> DataFrame:
     """Hash rows by cell so that per-day and per-series steps share one shuffle.
 
     The width is explicit: the steps after it (windows, model fits) cost far
     more per row than the shuffle moves, so it must not be merged by size. It grows
-    with the input, so that those steps sort in memory.
+    with the input, so that those steps sort in memory; see ``data_width``.
     """
-    return df.repartition(data_width(df), *CELL)
+    return df.repartition(data_width(df, partition_bytes), *CELL)
 
 
 def first_version(obs: DataFrame, keep=("tile_id",) + FLAG_COLUMNS, partition: bool = True) -> DataFrame:

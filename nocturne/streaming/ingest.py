@@ -22,12 +22,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from nocturne.operators.observations import CELL, FLAG_COLUMNS, PATH_PARTITION_BYTES, first_version
+from nocturne.operators.observations import CELL, FLAG_COLUMNS, PATH_PARTITION_BYTES, by_cell, first_version
 from nocturne.session import data_width, shuffle_width
 
 KEY = ("gx", "gy", "date")
 ROW = ("granule", "tile_id") + FLAG_COLUMNS
 OUTPUT = ("gx", "gy", "date", "granule", "tile_id", "dn", "quality_flag", "cloud_mask", "snow_flag")
+# Bytes of the table's files for each partition that reads it. The files are sorted by cell and day, so they
+# hold several times as many rows to the byte as the ones that arrive.
+TABLE_PARTITION_BYTES = PATH_PARTITION_BYTES // 4
 
 
 def batch_by_cell(batch: DataFrame) -> DataFrame:
@@ -41,7 +44,7 @@ def batch_by_cell(batch: DataFrame) -> DataFrame:
 
 def _upsert(table_dir: str):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        best = first_version(batch, keep=ROW, partition=False)
+        best = first_version(batch_by_cell(batch), keep=ROW, partition=False)
         best.write.mode("overwrite").parquet(os.path.join(table_dir, f"batch_id={batch_id}"))
 
     return write_batch
@@ -77,7 +80,7 @@ def start_ingest(spark: SparkSession, source_dir: str, table_dir: str, checkpoin
 def read_observation_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The cell-day table: for each (gx, gy, date) the row of the smallest granule path."""
     batches = spark.read.parquet(table_dir).drop("batch_id")
-    return first_version(batches, keep=ROW).select(*OUTPUT)
+    return first_version(by_cell(batches, TABLE_PARTITION_BYTES), keep=ROW, partition=False).select(*OUTPUT)
 
 
 def compact(spark: SparkSession, table_dir: str, snapshot_dir: str) -> DataFrame:

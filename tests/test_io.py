@@ -7,13 +7,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from nocturne import session
 from nocturne.operators.reshape import order_wide_columns, pivot_wide, unpivot_wide
 from nocturne.sinks import common
 from nocturne.sinks import tables as sinks
 from nocturne.sources.catalog import granule_catalog, list_granule_files
 from nocturne.sources.decode import decode_granule_files
 from nocturne.sources.wide import read_wide_series
-from nocturne.streaming.ingest import read_observation_table, start_ingest
+from nocturne.streaming import ingest
+from nocturne.streaming.ingest import batch_by_cell, read_observation_table, start_ingest
 
 D = [dt.date(2017, 1, d) for d in (1, 2, 3)]
 
@@ -269,3 +271,25 @@ def test_reprocessing_plan_writes_ledger_outputs_and_lists(spark, sf0001, tmp_pa
     pairs = {r["state"] + r["region_code"] for r in audit.collect()}
     state_codes = [r[0] for r in spark.read.text(os.path.join(root, "lists", "state_codes")).collect()]
     assert state_codes == sorted(pairs)
+
+
+def test_partitions_of_batches_and_their_table_grow_with_them(spark, tmp_path, monkeypatch):
+    # Made-up observations: two versions of a cell-day, an exact repeat and rows without a cell, a day or a granule.
+    rows = [(1, 1, D[0], "b", 7), (1, 1, D[0], "a", 5), (1, 1, D[0], "a", 5), (None, 1, D[0], "a", 3), (2, 1, None, "a", 4),
+            (3, 1, D[0], "a", 8), (3, 1, D[0], None, 9)]
+    batch = spark.createDataFrame([(*r[:4], "h09v06", r[4], 0, 0, 0) for r in rows],
+                                  "gx int, gy int, date date, granule string, tile_id string, dn int, quality_flag int, "
+                                  "cloud_mask int, snow_flag int")
+    table = str(tmp_path / "table")
+    for number in range(2):
+        ingest._upsert(table)(batch, number)
+    kept = {(1, D[0], "a", 5), (None, D[0], "a", 3), (2, None, "a", 4), (3, D[0], None, 9)}
+    assert sorted(map(str, ((r.gx, r.date, r.granule, r.dn) for r in read_observation_table(spark, table).collect()))) == sorted(map(str, kept))
+
+    stored, width = spark.read.parquet(table), session.shuffle_width(spark)
+    assert read_observation_table(spark, table).rdd.getNumPartitions() <= width
+    assert "REPARTITION_BY_COL" in batch_by_cell(stored)._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(ingest, "TABLE_PARTITION_BYTES", 100)
+    monkeypatch.setattr(ingest, "PATH_PARTITION_BYTES", 100)
+    assert read_observation_table(spark, table).rdd.getNumPartitions() > width
+    assert batch_by_cell(stored).rdd.getNumPartitions() > width
